@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 # far beyond any money or unit total, and keeps Spark's decimal division at 16
 # fractional digits instead of the 6 it falls back to for wider operands.
 RATIO_OPERAND = "decimal(22,4)"
-HUNDRED = F.lit(100).cast("decimal(3,0)")
+
+
+def hundred() -> Column:
+    return F.lit(100).cast("decimal(3,0)")
 
 
 def col(c: str | Column) -> Column:
@@ -28,7 +31,7 @@ def col(c: str | Column) -> Column:
 def exact_ratio(num: str | Column, den: str | Column, percent: bool = False) -> Column:
     """num / den as an exact decimal; NULL on a zero or NULL denominator."""
     r = F.try_divide(col(num).cast(RATIO_OPERAND), col(den).cast(RATIO_OPERAND))
-    return r * HUNDRED if percent else r
+    return r * hundred() if percent else r
 
 
 def rounded(value: str | Column, places: int = 2) -> Column:
@@ -92,4 +95,4 @@ def measure(name: str) -> Column:
 
 def percentage_points(c: str | Column = "margin_pct") -> Column:
     """A stored line margin (a fraction) in percentage points, as a double."""
-    return (col(c) * HUNDRED).cast("double")
+    return (col(c) * hundred()).cast("double")
