@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import breakdowns, drivers, quality, scenarios, segments, statistics
 from tillsight.sources.pos_export import sales_fact
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_fact_source, read_table
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_fact(read_table(spark, tables_dir, "pos_lines"))
+    return sales_fact(read_fact_source(spark, tables_dir, "pos_lines"))
 
 
 def core_kpis(spark, tables_dir):

@@ -56,9 +56,10 @@ def read_raw_csv(spark: SparkSession, path: str, header: bool = False) -> DataFr
     )
 
 
-def landed(df: DataFrame) -> DataFrame:
-    """Selects the 21 export columns from an already landed table, as text."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in LANDING_COLUMNS])
+def landed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Selects the 21 export columns from an already landed table, as text
+    (plus any columns named in `keep`)."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in LANDING_COLUMNS], *keep)
 
 
 def is_header_row() -> Column:
@@ -104,16 +105,17 @@ def line_types_cleanly() -> Column:
     return cond
 
 
-def typed_sales(rows: DataFrame) -> DataFrame:
+def typed_sales(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Types header-free export lines into the 20-column sales fact.
 
     Lines with any field that does not parse are left out (see
     `untypable_fields`); NULL fields stay NULL. Text columns are copied as
-    they are and nothing is deduplicated.
+    they are and nothing is deduplicated. Columns named in `keep` (such as a
+    line's position in its export) are carried along after the fact columns.
     """
     parsed = _parsed()
     return rows.filter(line_types_cleanly()).select(
-        *[parsed[c].alias(c) if c in parsed else F.col(c) for c in FACT_COLUMNS]
+        *[parsed[c].alias(c) if c in parsed else F.col(c) for c in FACT_COLUMNS], *keep
     )
 
 
