@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from tillsight.operators import breakdowns, segments
 
 
+def replace_catalog_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Full refresh of a catalog table `namespace.name`, creating the
+    namespace when needed; returns the stored table."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    df.write.mode("overwrite").saveAsTable(f"`{namespace}`.`{name}`")
+    return spark.table(f"`{namespace}`.`{name}`")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Full refresh of a Parquet table at `path`; returns the stored table."""
     writer = df.write.mode("overwrite")
@@ -63,5 +72,7 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str = "row_id",
             .drop("_latest", sequence)
         )
     replaced = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
-    kept = stored.join(replaced, key, "left_anti")
-    return kept.unionByName(incoming.select(*stored.columns))
+    keyed = stored.filter(F.col(key).isNotNull()).join(replaced, key, "left_anti")
+    # NULL keys never match; they bypass the join instead of hashing to one partition.
+    unkeyed = stored.filter(F.col(key).isNull())
+    return keyed.unionByName(unkeyed).unionByName(incoming.select(*stored.columns))
