@@ -8,11 +8,9 @@ import pytest
 from tillsight.jobs import costing, load, reports
 
 JOBS = {
-    name: getattr(reports, name)
-    for name in dir(reports)
-    if not name.startswith("_") and name not in {"sales", "read_fact_source", "read_table", "sales_fact",
-                                                 "annotations", "DataFrame", "SparkSession", "breakdowns",
-                                                 "drivers", "quality", "scenarios", "segments", "statistics"}
+    name: fn
+    for name, fn in vars(reports).items()
+    if callable(fn) and getattr(fn, "__module__", "") == reports.__name__ and name != "sales"
 }
 JOBS.update({
     "txn_time_features": costing.txn_time_features,

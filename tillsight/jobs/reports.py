@@ -2,22 +2,36 @@
 
 Each job takes a Spark session and the folder holding the shop's tables, types
 the landed till export (`pos_lines`) into the sales fact as one lazy plan, and
-returns the report as a DataFrame. When the fact has been stored by
-`load.pos_export_load`, the same operators can be pointed at the stored table
-instead (see `tillsight.plans.fact_store`).
+returns the report as a DataFrame. The typed fact is stored once per version
+of the export's files and shared by all reports (see `sales`).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import breakdowns, drivers, quality, scenarios, segments, statistics
 from tillsight.sources.pos_export import sales_fact
-from tillsight.sources.tables import read_fact_source, read_table
+from tillsight.plans.fact_store import materialized, source_fingerprint
+from tillsight.sources.tables import read_fact_source, read_table, store_path
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_fact(read_fact_source(spark, tables_dir, "pos_lines"))
+    """The typed sales fact of the landed export in `tables_dir`.
+
+    The export is typed once per version of its files and stored under the
+    shared store, keyed by a fingerprint of the files; reports then read the
+    stored fact, pruned to the columns each one needs.
+    """
+    source = os.path.join(tables_dir, "pos_lines.parquet")
+    key = source_fingerprint(spark, source)
+    return materialized(
+        spark,
+        lambda: sales_fact(read_fact_source(spark, tables_dir, "pos_lines")),
+        store_path(spark, "typed_fact", key),
+    )
 
 
 def core_kpis(spark, tables_dir):

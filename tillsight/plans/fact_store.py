@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import breakdowns, segments
@@ -76,3 +77,34 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str = "row_id",
     # NULL keys never match; they bypass the join instead of hashing to one partition.
     unkeyed = stored.filter(F.col(key).isNull())
     return keyed.unionByName(unkeyed).unionByName(incoming.select(*stored.columns))
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the files under `path`: an order-independent hash of each
+    file's path, size and modification time, plus the file count. Computed by
+    a Spark job over the file listing, one row per file."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select("path", "length", "modificationTime")
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
+    ).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def materialized(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Reads the table at `path` if a complete copy exists, otherwise builds
+    it, stores it there and reads it back."""
+    if not _complete(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
