@@ -154,3 +154,13 @@ def test_approx_daily_orders_close_to_exact(spark, tables_dir):
         assert r.lines == e.lines
         tolerance = 0.05 * e.orders if e.orders >= 1000 else 50
         assert abs(r.approx_orders - e.orders) <= tolerance
+
+
+def test_missing_margins_propagate_on_request(spark):
+    lines = ([("Hot Drinks", "Morning", m) for m in DRINKS] + [("Snacks", "Afternoon", m) for m in SNACKS]
+             + [("Snacks", "Evening", None), ("Hot Drinks", "Evening", 0.5), ("Hot Drinks", "Evening", 0.6)])
+    df = margins(spark, lines)
+    assert statistics.welch_t_test(df).first().p_value is not None
+    assert statistics.welch_t_test(df, nulls="propagate").first().p_value is None
+    assert statistics.one_way_anova(df).first().f_stat is not None
+    assert statistics.one_way_anova(df, nulls="propagate").first().f_stat is None

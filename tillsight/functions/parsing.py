@@ -47,6 +47,14 @@ def parse_percent_fraction(c: Column) -> Column:
     return (points / F.lit(100).cast("decimal(3,0)")).cast(FRACTION)
 
 
+def parse_percent(c: Column, as_fraction: bool = True) -> Column:
+    """A percentage text such as '82.35%': a fraction (0.823500) or, with
+    `as_fraction=False`, the points as a double (82.35)."""
+    if as_fraction:
+        return parse_percent_fraction(c)
+    return parse_decimal(strip_percent(c), "decimal(30,10)").cast("double")
+
+
 def parses_or_null(raw: Column, parsed: Column) -> Column:
     """True when the field is NULL in the input or parses; never NULL itself."""
     return raw.isNull() | parsed.isNotNull()

@@ -172,24 +172,20 @@ def _share_of(total_over) -> Column:
     return rounded(exact_ratio(F.col("_rev"), F.sum("_rev").over(total_over), percent=True))
 
 
-def category_mix(sales: DataFrame) -> DataFrame:
-    """Each category's share of all revenue. The share's denominator is a
-    window over the aggregated category rows (one per category), never over
-    line-level rows."""
-    cats = sales.groupBy("item_cat").agg(revenue_sum().alias("_rev"))
-    return cats.select(
-        "item_cat",
+def category_mix(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each category's share of revenue, overall or within each period given
+    by `by` (e.g. ("order_date",); NULL periods form one period). The share's
+    denominator is a window over the aggregated rows, never over lines."""
+    keys = [*by, "item_cat"]
+    cells = sales.groupBy(*keys).agg(revenue_sum().alias("_rev"))
+    out = cells.select(
+        *keys,
         rounded("_rev").alias("revenue"),
-        _share_of(Window.partitionBy()).alias("revenue_share_pct"),
-    ).orderBy(F.desc_nulls_first("revenue"))
+        _share_of(Window.partitionBy(*by)).alias("revenue_share_pct"),
+    )
+    return out if by else out.orderBy(F.desc_nulls_first("revenue"))
 
 
 def daily_category_mix(sales: DataFrame) -> DataFrame:
-    """Each category's share of its day's revenue (NULL dates form one day)."""
-    cells = sales.groupBy("order_date", "item_cat").agg(revenue_sum().alias("_rev"))
-    return cells.select(
-        "order_date", "item_cat",
-        rounded("_rev").alias("revenue"),
-        _share_of(Window.partitionBy("order_date")).alias("revenue_share_pct"),
-    )
-
+    """Each category's share of its day's revenue."""
+    return category_mix(sales, by=("order_date",))

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """Rows and columns of a table."""
+    return df.agg(F.count(F.lit(1)).alias("rows_loaded"), F.lit(len(df.columns)).cast("int").alias("n_columns"))
+
+
 def raw_load_audit(raw: DataFrame) -> DataFrame:
     """Rows, columns, distinct line ids and distinct orders of a landed export,
     before any cleaning."""
@@ -91,6 +96,6 @@ def order_size_histogram(sales: DataFrame) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """A quick look: any n rows."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """A quick look: any n rows, or the first n in `order_by` order."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

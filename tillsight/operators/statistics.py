@@ -65,9 +65,12 @@ def cohort_describe(sales: DataFrame, cohorts: dict[str, Sequence[str]] = DRINK_
     )
 
 
-def welch_t_test(sales: DataFrame, cohorts: dict[str, Sequence[str]] = DRINK_SNACK) -> DataFrame:
+def welch_t_test(sales: DataFrame, cohorts: dict[str, Sequence[str]] = DRINK_SNACK,
+                 nulls: str = "omit") -> DataFrame:
     """Two-sided unequal-variance t-test of line margin, first cohort minus
-    second: n per cohort, t (4 places), Welch-Satterthwaite df and p-value."""
+    second: n per cohort, t (4 places), Welch-Satterthwaite df and p-value.
+    With nulls="propagate", a missing margin in either cohort makes the
+    statistic and p-value NULL; "omit" skips missing margins."""
     (a_name, a), (b_name, b) = list(cohorts.items())
     v = percentage_points()
     in_a = F.col("item_cat").isin(*a)
@@ -79,10 +82,13 @@ def welch_t_test(sales: DataFrame, cohorts: dict[str, Sequence[str]] = DRINK_SNA
         F.avg(F.when(in_b, v)).alias("mb"),
         F.var_samp(F.when(in_a, v)).alias("sa"),
         F.var_samp(F.when(in_b, v)).alias("sb"),
+        F.count_if(F.col("margin_pct").isNull()).alias("missing"),
     )
     va = F.col("sa") / F.col("na")
     vb = F.col("sb") / F.col("nb")
     valid = (F.col("na") >= 2) & (F.col("nb") >= 2) & ((F.col("sa") > 0) | (F.col("sb") > 0))
+    if nulls == "propagate":
+        valid = valid & (F.col("missing") == 0)
     t = (F.col("ma") - F.col("mb")) / F.sqrt(va + vb)
     df = (va + vb) * (va + vb) / (va * va / (F.col("na") - 1) + vb * vb / (F.col("nb") - 1))
     with_t = stats.select(
@@ -103,19 +109,23 @@ SHIFTS = ("Morning", "Afternoon", "Evening")
 
 
 def one_way_anova(
-    sales: DataFrame, group: str = "shift_bucket", levels: Sequence[str] = SHIFTS
+    sales: DataFrame, group: str = "shift_bucket", levels: Sequence[str] = SHIFTS,
+    nulls: str = "omit",
 ) -> DataFrame:
     """One-way analysis of variance of line margin over `levels` of `group`.
 
     Per group count n, mean m and population variance; the within sum of
-    squares is sum(n * var_pop), so a one-row group adds 0.
+    squares is sum(n * var_pop), so a one-row group adds 0. With
+    nulls="propagate", a missing margin in any group makes F and p NULL.
     """
     k = len(levels)
     v = percentage_points()
     groups = (
-        sales.filter(F.col(group).isin(*levels) & F.col("margin_pct").isNotNull())
+        sales.filter(F.col(group).isin(*levels))
         .groupBy(group)
-        .agg(F.count(v).alias("n"), F.avg(v).alias("m"), F.var_pop(v).alias("vp"))
+        .agg(F.count(v).alias("n"), F.avg(v).alias("m"), F.var_pop(v).alias("vp"),
+             F.count_if(F.col("margin_pct").isNull()).alias("missing"))
+        .filter(F.col("n") > 0)
     )
     everything = Window.partitionBy()
     grand_mean = F.sum(F.col("n") * F.col("m")).over(everything) / F.sum("n").over(everything)
@@ -124,11 +134,14 @@ def one_way_anova(
         F.coalesce(F.sum("n"), F.lit(0)).alias("N"),
         F.sum(F.col("n") * (F.col("m") - F.col("gm")) * (F.col("m") - F.col("gm"))).alias("between"),
         F.sum(F.col("n") * F.col("vp")).alias("within"),
+        F.sum("missing").alias("missing"),
     )
     d1 = F.lit(k - 1)
     d2 = F.col("N") - F.lit(k)
     between = F.col("between")
     valid = (F.col("groups") == F.lit(k)) & (d2 > 0) & (F.col("within") > 0)
+    if nulls == "propagate":
+        valid = valid & (F.col("missing") == 0)
     f = F.when(valid, (between / d1) / (F.col("within") / d2))
     out = totals.select(f.alias("_f"), d1.cast("bigint").alias("df_between"), d2.cast("bigint").alias("df_within"))
     return out.select(
