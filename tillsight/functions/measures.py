@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # far beyond any money or unit total, and keeps Spark's decimal division at 16
 # fractional digits instead of the 6 it falls back to for wider operands.
 RATIO_OPERAND = "decimal(22,4)"
+# Operands for ratios of derived values (averages, scenario amounts) that carry
+# more than 4 decimals; the quotient keeps 12 fractional digits.
+FINE_RATIO_OPERAND = "decimal(26,8)"
 
 
 def hundred() -> Column:
@@ -28,9 +31,10 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_ratio(num: str | Column, den: str | Column, percent: bool = False) -> Column:
+def exact_ratio(num: str | Column, den: str | Column, percent: bool = False,
+                operand: str = RATIO_OPERAND) -> Column:
     """num / den as an exact decimal; NULL on a zero or NULL denominator."""
-    r = F.try_divide(col(num).cast(RATIO_OPERAND), col(den).cast(RATIO_OPERAND))
+    r = F.try_divide(col(num).cast(operand), col(den).cast(operand))
     return r * hundred() if percent else r
 
 

@@ -111,6 +111,19 @@ DAILY_DRIVERS_SQL = _grouped(
     "order_date", f"{ORDERS} AS orders, {QTY} AS items_sold, {REV} AS revenue, {PROFIT} AS profit, "
     f"{AOV} AS avg_order_value, {IPO} AS avg_items_per_order, {PRICE} AS avg_price_per_item")
 
+CATEGORY_HOUR_MARGIN_SQL = _grouped(
+    "item_cat, order_hour", f"{ORDERS} AS orders, {REV} AS revenue, {PROFIT} AS profit, {MARGIN} AS margin_pct")
+
+ITEM_PRICE_CHANGES_SQL = _over_sales(
+    "SELECT sku, order_date, previous_date, previous_price, avg_price, "
+    "round(avg_price - previous_price, 2) AS price_change FROM ("
+    "SELECT sku, order_date, avg_price, lag(order_date) OVER w AS previous_date, "
+    "lag(avg_price) OVER w AS previous_price FROM ("
+    f"SELECT sku, order_date, {PRICE} AS avg_price FROM sales "
+    "WHERE sku IS NOT NULL AND order_date IS NOT NULL GROUP BY sku, order_date) "
+    "WINDOW w AS (PARTITION BY sku ORDER BY order_date)) "
+    "WHERE previous_date IS NOT NULL AND avg_price IS DISTINCT FROM previous_price")
+
 CORE_KPIS_SQL = _over_sales(
     f"SELECT {ORDERS} AS total_orders, {QTY} AS total_items_sold, {REV} AS total_revenue, "
     f"{COST} AS total_cost, {PROFIT} AS total_profit, {MARGIN} AS gross_margin_pct, "

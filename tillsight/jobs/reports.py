@@ -122,6 +122,14 @@ def hourly_contribution(spark, tables_dir):
     return breakdowns.hourly_contribution(sales(spark, tables_dir))
 
 
+def category_hour_margin(spark, tables_dir):
+    return breakdowns.category_hour_margin(sales(spark, tables_dir))
+
+
+def item_price_changes(spark, tables_dir):
+    return drivers.item_price_changes(sales(spark, tables_dir))
+
+
 def daily_drivers(spark, tables_dir):
     return breakdowns.daily_drivers(sales(spark, tables_dir))
 

@@ -139,6 +139,12 @@ def item_daily_sales(sales: DataFrame) -> DataFrame:
     return breakdown(sales, ["order_date", "sku"], ("units_sold", "revenue", "profit", "avg_price"))
 
 
+def category_hour_margin(sales: DataFrame) -> DataFrame:
+    """Orders, revenue, profit and margin for every (category, hour) cell, to
+    see at which hours each category's margin is thin."""
+    return breakdown(sales, ["item_cat", "order_hour"], ("orders", "revenue", "profit", "margin_pct"))
+
+
 def daily_drivers(sales: DataFrame) -> DataFrame:
     return breakdown(
         sales, ["order_date"],

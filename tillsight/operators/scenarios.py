@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.measures import exact_ratio, rounded
+from tillsight.functions.measures import FINE_RATIO_OPERAND, exact_ratio, rounded
 
-FACTOR = "decimal(10,4)"
-SCENARIO_MONEY = "decimal(22,4)"
+# Widths chosen so that revenue x (1 + increase) x (1 - drop) keeps all 12
+# fractional digits: factors up to +-99.9999, money up to 10^16.
+FACTOR = "decimal(6,4)"
+SCENARIO_MONEY = "decimal(20,4)"
 
 
 def _scope_totals(sales: DataFrame, by_item: bool) -> DataFrame:
@@ -32,8 +34,8 @@ def _scope_totals(sales: DataFrame, by_item: bool) -> DataFrame:
 
 
 def _new_revenue():
-    up = F.lit(1).cast(FACTOR) + F.col("price_increase").cast(FACTOR)
-    keep = F.lit(1).cast(FACTOR) - F.col("volume_drop").cast(FACTOR)
+    up = (F.lit(1) + F.col("price_increase")).cast(FACTOR)
+    keep = (F.lit(1) - F.col("volume_drop")).cast(FACTOR)
     return F.col("_rev") * up * keep
 
 
@@ -51,7 +53,7 @@ def item_price_scenario(sales: DataFrame, scenarios: DataFrame) -> DataFrame:
         rounded("_profit").alias("profit"),
         rounded("_rev_new").alias("rev_new"),
         rounded(profit_new).alias("profit_new"),
-        rounded(exact_ratio(profit_new, "_rev_new", percent=True)).alias("margin_new_pct"),
+        rounded(exact_ratio(profit_new, "_rev_new", percent=True, operand=FINE_RATIO_OPERAND)).alias("margin_new_pct"),
     ).orderBy("scenario_id")
 
 
@@ -71,7 +73,7 @@ def price_volume_stress(sales: DataFrame, scenarios: DataFrame) -> DataFrame:
         rounded("_new").alias("new_revenue"),
         rounded(new_profit).alias("new_profit"),
         rounded(change).alias("profit_change"),
-        rounded(exact_ratio(change, "_profit", percent=True)).alias("profit_change_pct"),
+        rounded(exact_ratio(change, "_profit", percent=True, operand=FINE_RATIO_OPERAND)).alias("profit_change_pct"),
     ).orderBy("scenario_id")
 
 
