@@ -137,3 +137,18 @@ def test_group_sums_add_up_to_the_total(spark, tables_dir):
     total = base.agg(F.sum("contribution")).first()[0]
     parts = base.groupBy("item_cat").agg(F.sum("contribution").alias("c")).agg(F.sum("c")).first()[0]
     assert total == parts
+
+
+def test_running_total_across_many_ranges_keeps_ties_together(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [rng.choice([5, 3, 3, 2, -1, 0, 7, 7, 7, 1]) + rng.choice([0, 0.5]) for _ in range(300)]
+    rows = spark.createDataFrame([(i, Decimal(str(v))) for i, v in enumerate(values)] + [(999, None)],
+                                 "k int, v decimal(10,2)")
+    out = {r.k: r for r in segments.running_total_desc(rows, "v", partitions=6).collect()}
+    total = sum(Decimal(str(v)) for v in values)
+    for i, v in enumerate(values):
+        expected = sum(Decimal(str(x)) for x in values if x >= v)
+        assert out[i]._running == expected and out[i]._total == total
+    assert out[999]._running is None
