@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) stating what each job returns.
 
 Each constant is one standalone statement over the shop's tables registered
 as views under their own names (pos_lines, shop_txns, menu_items, ...). They
