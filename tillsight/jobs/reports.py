@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import breakdowns, drivers, quality, scenarios, segments, statistics
 from tillsight.sources.pos_export import sales_fact
-from tillsight.plans.fact_store import materialized, source_fingerprint
+from tillsight.plans.fact_store import materialized_bucketed, source_fingerprint
 from tillsight.sources.tables import read_fact_source, read_table, store_path
 
 
@@ -22,15 +22,18 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed sales fact of the landed export in `tables_dir`.
 
     The export is typed once per version of its files and stored under the
-    shared store, keyed by a fingerprint of the files; reports then read the
-    stored fact, pruned to the columns each one needs.
+    shared store, keyed by a fingerprint of the files, as a table bucketed by
+    order_id: reports read it pruned to the columns each one needs, and their
+    distinct order counts find the fact already clustered by order.
     """
     source = os.path.join(tables_dir, "pos_lines.parquet")
     key = source_fingerprint(spark, source)
-    return materialized(
+    return materialized_bucketed(
         spark,
         lambda: sales_fact(read_fact_source(spark, tables_dir, "pos_lines")),
         store_path(spark, "typed_fact", key),
+        "tillsight_typed_fact_" + key.replace("-", "_"),
+        "order_id",
     )
 
 

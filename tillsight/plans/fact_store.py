@@ -91,7 +91,7 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
     ).first()
-    return f"{row['n']}-{row['h']}"
+    return f"{row['n']}_{row['h']}".replace("-", "m")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -108,3 +108,36 @@ def materialized(spark: SparkSession, build: Callable[[], DataFrame], path: str)
     if not _complete(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialized_bucketed(spark: SparkSession, build: Callable[[], DataFrame], path: str,
+                          table: str, bucket_column: str, buckets: int | None = None) -> DataFrame:
+    """Like `materialized`, but stores the table bucketed by `bucket_column`
+    as an external catalog table, so that aggregations keyed on that column
+    (alone or with others) need no shuffle to cluster it.
+
+    The rows are hash-partitioned into one task per bucket before writing, so
+    each bucket is one file. The bucket count defaults to the session's
+    shuffle partitions and is part of the stored location and table name.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    location = f"{path}-b{n}"
+    name = f"{table}_b{n}"
+    if not _complete(spark, location):
+        (
+            build().repartition(n, bucket_column)
+            .write.mode("overwrite")
+            .bucketBy(n, bucket_column)
+            .sortBy(bucket_column)
+            .option("path", location)
+            .saveAsTable(name)
+        )
+    if not spark.catalog.tableExists(name):
+        schema = spark.read.parquet(location).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (`{bucket_column}`) SORTED BY (`{bucket_column}`) INTO {n} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+    return spark.table(name)
