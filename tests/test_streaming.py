@@ -11,7 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillsight.operators.enrichment import recipe_unit_cost
-from tillsight.streaming.feed import FeedSink, hourly_sales, ingested_lines, read_feed_stream, run_feed
+from tillsight.jobs import sql_statements
+from tillsight.streaming.feed import (
+    FEED_SCHEMA, FeedSink, daily_drivers_live, hourly_sales, ingested_lines, read_feed_stream, run_feed,
+)
+
+from compare import assert_same_rows
 
 T0 = dt.datetime(2024, 2, 12, 8, 0, 0)
 
@@ -84,10 +89,84 @@ def test_ingest_survives_restart_and_keeps_first_arrival(spark, tmp_path):
 def test_replaying_a_batch_writes_nothing_twice(spark, tmp_path):
     store = str(tmp_path / "store")
     sink = FeedSink(f"{store}/lines", f"{store}/hourly", menu_and_costs(spark))
-    from tillsight.streaming.feed import FEED_SCHEMA
-
     batch = spark.createDataFrame(FILE_1 + FILE_2, FEED_SCHEMA)
     sink(batch, 0)
     sink(batch, 0)
     assert ingested_lines(spark, sink.lines_path).count() == 5
     assert sum(r.lines for r in hourly_sales(spark, sink.hourly_path).collect()) == 4
+
+
+def order_line(line_id, order, minute, delay_s, item="IT-1", qty="1"):
+    created = T0 + dt.timedelta(minutes=minute)
+    return (line_id, order, created, created + dt.timedelta(seconds=delay_s), "Walk-in", "in", item, Decimal(qty))
+
+
+# Made-up feed for the test: order A spans two files; order B's first line is
+# unmapped, so B first counts when its mapped line arrives; order C's second
+# line arrives two days after its sale day has otherwise been reported.
+DAILY_1 = [order_line(1, "A", 0, 5), order_line(2, "B", 1, 5, item="IT-404"), order_line(3, "C", 2, 5)]
+DAILY_2 = [order_line(4, "A", 0, 600), order_line(1, "A", 0, 700), order_line(5, "B", 1, 600, item="IT-2", qty="2")]
+DAILY_3 = [order_line(6, "C", 3, 2 * 86400, qty="3"), order_line(7, "D", 24 * 60, 5)]
+
+
+def test_daily_drivers_count_each_order_once_across_batches(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = str(tmp_path / "store")
+    sink = FeedSink(f"{store}/lines", costing=menu_and_costs(spark), daily_path=f"{store}/daily")
+    land(landing, "shop_txns-001.parquet", DAILY_1)
+    land(landing, "shop_txns-002.parquet", DAILY_2)
+    run_feed(read_feed_stream(spark, str(landing), files_per_batch=1), sink, f"{store}/checkpoint")
+    land(landing, "shop_txns-003.parquet", DAILY_3)
+    run_feed(read_feed_stream(spark, str(landing), files_per_batch=1), sink, f"{store}/checkpoint")
+
+    days = {r.order_date: r for r in daily_drivers_live(spark, sink.daily_path).collect()}
+    first, second = T0.date(), T0.date() + dt.timedelta(days=1)
+    assert set(days) == {first, second}
+    # Day one: A (lines 1, 4), B (line 5), C (lines 3, 6); line 2 unmapped, line 1 redelivered.
+    assert days[first].orders == 3
+    assert days[first].items_sold == 8.0
+    assert days[first].revenue == 4.5 * 6 + 2.0 * 2
+    assert days[first].avg_order_value == 10.33
+    assert days[first].avg_items_per_order == 2.67
+    assert days[second].orders == 1 and days[second].revenue == 4.5
+
+
+def test_replayed_batch_counts_its_orders_once(spark, tmp_path):
+    store = str(tmp_path / "store")
+    sink = FeedSink(f"{store}/lines", costing=menu_and_costs(spark), daily_path=f"{store}/daily")
+    sink(spark.createDataFrame(DAILY_1, FEED_SCHEMA), 0)
+    second = spark.createDataFrame(DAILY_2, FEED_SCHEMA)
+    sink(second, 1)
+    sink(second, 1)
+    days = daily_drivers_live(spark, sink.daily_path).collect()
+    assert [(r.orders, r.items_sold) for r in days] == [(3, 5.0)]
+
+
+def split_feed_by_arrival(source, folder, parts):
+    """Lands `source` as `parts` files in received_at order (redeliveries and
+    late lines fall into later files)."""
+    table = pq.read_table(source).sort_by("received_at")
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"shop_txns-{i:03d}.parquet"))
+        time.sleep(0.05)
+
+
+def test_live_rollups_over_a_split_feed_equal_the_batch_statements(spark, tables_dir, duck, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    split_feed_by_arrival(os.path.join(tables_dir, "shop_txns.parquet"), landing, 5)
+    menu = spark.read.parquet(os.path.join(tables_dir, "menu_items.parquet"))
+    costs = recipe_unit_cost(spark.read.parquet(os.path.join(tables_dir, "recipe_lines.parquet")),
+                             spark.read.parquet(os.path.join(tables_dir, "ingredients.parquet")))
+    store = str(tmp_path / "store")
+    sink = FeedSink(f"{store}/lines", f"{store}/hourly", (menu, costs), daily_path=f"{store}/daily")
+    run_feed(read_feed_stream(spark, str(landing), files_per_batch=2), sink, f"{store}/checkpoint")
+
+    assert_same_rows(daily_drivers_live(spark, sink.daily_path).collect(),
+                     duck.sql(sql_statements.TXN_STREAM_DAILY_DRIVERS_SQL).fetchall())
+    assert_same_rows(hourly_sales(spark, sink.hourly_path).collect(),
+                     duck.sql(sql_statements.TXN_STREAM_HOURLY_SALES_SQL).fetchall())
+    assert ingested_lines(spark, sink.lines_path).count() == duck.sql(
+        "SELECT count(DISTINCT txn_line_id) FROM shop_txns").fetchall()[0][0]

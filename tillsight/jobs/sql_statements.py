@@ -423,3 +423,8 @@ TXN_STREAM_HOURLY_SALES_SQL = (
     "SELECT date_trunc('hour', created_at) AS window_start, CAST(count(*) AS BIGINT) AS lines, "
     "CAST(sum(quantity) AS DOUBLE) AS units_sold, CAST(round(sum(revenue), 2) AS DOUBLE) AS revenue, "
     f"CAST(round(sum(contribution), 2) AS DOUBLE) AS profit FROM ({ENRICH_TRANSACTIONS_SQL}) GROUP BY ALL")
+
+TXN_STREAM_DAILY_DRIVERS_SQL = (
+    f"SELECT order_date, {ORDERS} AS orders, {QTY} AS items_sold, {REV} AS revenue, {PROFIT} AS profit, "
+    f"{AOV} AS avg_order_value, {IPO} AS avg_items_per_order, {PRICE} AS avg_price_per_item "
+    f"FROM ({ENRICH_TRANSACTIONS_SQL}) GROUP BY order_date")

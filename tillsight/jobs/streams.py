@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.enrichment import recipe_unit_cost
 from tillsight.sources.tables import fresh_store_path, read_table
-from tillsight.streaming.feed import FeedSink, hourly_sales, ingested_lines, read_feed_stream, run_feed
+from tillsight.streaming.feed import (
+    FeedSink, daily_drivers_live, hourly_sales, ingested_lines, read_feed_stream, run_feed,
+)
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,11 +28,24 @@ def txn_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_lines(spark, sink.lines_path)
 
 
-def txn_stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = fresh_store_path(spark, "txn_stream_hourly_sales")
+def _costing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     menu = read_table(spark, tables_dir, "menu_items")
     costs = recipe_unit_cost(read_table(spark, tables_dir, "recipe_lines"),
                              read_table(spark, tables_dir, "ingredients"))
-    sink = FeedSink(f"{run}/lines", f"{run}/hourly", (menu, costs))
+    return menu, costs
+
+
+def txn_stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = fresh_store_path(spark, "txn_stream_hourly_sales")
+    sink = FeedSink(f"{run}/lines", f"{run}/hourly", _costing(spark, tables_dir))
     run_feed(_feed(spark, tables_dir), sink, f"{run}/checkpoint")
     return hourly_sales(spark, sink.hourly_path)
+
+
+def txn_stream_daily_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily drivers of the costed feed, kept live as lines arrive: late lines
+    update their sale date, redeliveries are dropped, restarts resume."""
+    run = fresh_store_path(spark, "txn_stream_daily_drivers")
+    sink = FeedSink(f"{run}/lines", costing=_costing(spark, tables_dir), daily_path=f"{run}/daily")
+    run_feed(_feed(spark, tables_dir), sink, f"{run}/checkpoint")
+    return daily_drivers_live(spark, sink.daily_path)

@@ -16,6 +16,13 @@ Each micro-batch is written by an idempotent `foreachBatch` sink:
   replay). The live totals are the sum of the deltas, so a line that arrives
   days late still lands in its sale hour, and the state kept is one small row
   per hour and batch rather than per line.
+* Daily drivers. The same costed lines are summed per sale date into a
+  second delta table. Distinct orders are not additive, so each delta counts
+  only the orders that are new to their sale date: the batch's (date, order)
+  pairs minus those already present among mapped lines of earlier batches,
+  found with an anti-join that reads only the batch's sale dates. Summing the
+  deltas gives exact daily orders, units, revenue and profit, and the ratios
+  are taken from those sums.
 
 Checkpoints and tables live under shared storage, so a restarted query (on any
 driver) resumes from its offset log.
@@ -23,12 +30,12 @@ driver) resumes from its offset log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tillsight.functions.measures import rounded
+from tillsight.functions.measures import ratio, rounded
 from tillsight.operators.enrichment import costed_lines, first_arrivals
 
 FEED_SCHEMA = T.StructType([
@@ -52,6 +59,21 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | No
     return reader.parquet(source)
 
 
+def _on_dates(dates: list) -> Column:
+    """Rows whose order_date is one of `dates`, a NULL date included."""
+    known = [d for d in dates if d is not None]
+    cond = F.col("order_date").isin(known) if known else F.lit(False)
+    return cond | F.col("order_date").isNull() if len(known) < len(dates) else cond
+
+
+def _same(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
+    """Null-safe equality on `keys`, so a NULL sale date matches itself."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -60,16 +82,19 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class FeedSink:
-    """foreachBatch sink keeping the deduplicated feed and hourly deltas.
+    """foreachBatch sink keeping the deduplicated feed and its live rollups.
 
-    `costing` is an optional (menu, unit_costs) pair of DataFrames; without it
-    only the ingest table is maintained.
+    `costing` is an optional (menu, unit_costs) pair of DataFrames; with it,
+    `hourly_path` receives hourly deltas and `daily_path` daily driver deltas.
+    Without it only the ingest table is maintained.
     """
 
     def __init__(self, lines_path: str, hourly_path: str | None = None,
-                 costing: tuple[DataFrame, DataFrame] | None = None):
+                 costing: tuple[DataFrame, DataFrame] | None = None,
+                 daily_path: str | None = None):
         self.lines_path = lines_path
         self.hourly_path = hourly_path
+        self.daily_path = daily_path
         self.costing = costing
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,10 +108,10 @@ class FeedSink:
         if stored is not None:
             earlier = (
                 stored
-                .filter(F.col("order_date").isin(dates) & (F.col("batch") < batch_id))
+                .filter(_on_dates(dates) & (F.col("batch") < batch_id))
                 .select("order_date", "txn_line_id")
             )
-            new = first.join(earlier, ["order_date", "txn_line_id"], "left_anti")
+            new = first.join(earlier, _same(["order_date", "txn_line_id"], first, earlier), "left_anti")
         (
             new.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -94,24 +119,58 @@ class FeedSink:
             .partitionBy("order_date", "batch")
             .parquet(self.lines_path)
         )
-        if self.hourly_path and self.costing:
-            added = spark.read.parquet(self.lines_path).filter(
-                F.col("order_date").isin(dates) & (F.col("batch") == batch_id))
-            menu, unit_costs = self.costing
-            costed = costed_lines(added.select(*FEED_COLUMNS), menu, unit_costs)
+        if not self.costing or not (self.hourly_path or self.daily_path):
+            return
+        menu, unit_costs = self.costing
+        lines = spark.read.parquet(self.lines_path)
+        added = lines.filter(_on_dates(dates) & (F.col("batch") == batch_id))
+        costed = costed_lines(added.select(*FEED_COLUMNS), menu, unit_costs)
+        if self.hourly_path:
             deltas = costed.groupBy(F.window("created_at", "1 hour").start.alias("window_start")).agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.sum("quantity").alias("units"),
                 F.sum("revenue").alias("revenue"),
                 F.sum("contribution").alias("profit"),
             )
-            (
-                deltas.withColumn("batch", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(self.hourly_path)
+            _write_delta(deltas, batch_id, self.hourly_path)
+        if self.daily_path:
+            earlier_orders = (
+                lines.filter(_on_dates(dates) & (F.col("batch") < batch_id) & F.col("order_id").isNotNull())
+                .join(menu.select("item_id"), "item_id", "left_semi")
+                .select("order_date", "order_id")
             )
+            _write_delta(daily_deltas(costed, earlier_orders), batch_id, self.daily_path)
+
+
+def daily_deltas(costed: DataFrame, earlier_orders: DataFrame) -> DataFrame:
+    """Per sale date: the batch's units, revenue and profit, and the number of
+    its orders not already seen on that date (`earlier_orders` holds the
+    (order_date, order_id) pairs of earlier batches)."""
+    pairs = costed.filter(F.col("order_id").isNotNull()).select("order_date", "order_id").distinct()
+    fresh = (
+        pairs.join(earlier_orders, _same(["order_date", "order_id"], pairs, earlier_orders), "left_anti")
+        .groupBy("order_date").agg(F.count(F.lit(1)).alias("new_orders"))
+    )
+    sums = costed.groupBy("order_date").agg(
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("contribution").alias("profit"),
+    )
+    return sums.join(fresh, _same(["order_date"], sums, fresh), "left").select(
+        sums["order_date"], F.coalesce(fresh["new_orders"], F.lit(0)).alias("new_orders"),
+        "units", "revenue", "profit",
+    )
+
+
+def _write_delta(deltas: DataFrame, batch_id: int, path: str) -> None:
+    """Replaces the `batch=<id>` partition, so a replayed batch rewrites it."""
+    (
+        deltas.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
 
 
 def run_feed(stream: DataFrame, sink: FeedSink, checkpoint: str, available_now: bool = True,
@@ -143,3 +202,23 @@ def hourly_sales(spark: SparkSession, hourly_path: str) -> DataFrame:
         )
         .orderBy("window_start")
     )
+
+
+def daily_drivers_live(spark: SparkSession, daily_path: str) -> DataFrame:
+    """Live daily drivers: per sale date the exact sums of all batch deltas,
+    with order value, basket size and average price taken from those sums."""
+    sums = spark.read.parquet(daily_path).groupBy("order_date").agg(
+        F.sum("new_orders").cast("long").alias("orders"),
+        F.sum("units").alias("_units"),
+        F.sum("revenue").alias("_revenue"),
+        F.sum("profit").alias("_profit"),
+    )
+    return sums.select(
+        "order_date", "orders",
+        F.col("_units").cast("double").alias("items_sold"),
+        rounded("_revenue").alias("revenue"),
+        rounded("_profit").alias("profit"),
+        ratio("_revenue", "orders").alias("avg_order_value"),
+        ratio("_units", "orders").alias("avg_items_per_order"),
+        ratio("_revenue", "_units").alias("avg_price_per_item"),
+    ).orderBy(F.asc_nulls_last("order_date"))
