@@ -170,3 +170,18 @@ def test_live_rollups_over_a_split_feed_equal_the_batch_statements(spark, tables
                      duck.sql(sql_statements.TXN_STREAM_HOURLY_SALES_SQL).fetchall())
     assert ingested_lines(spark, sink.lines_path).count() == duck.sql(
         "SELECT count(DISTINCT txn_line_id) FROM shop_txns").fetchall()[0][0]
+
+
+def test_lines_without_sale_time_are_deduplicated_across_batches(spark, tmp_path):
+    # Made-up feed for the test: line 8 has no sale time and is redelivered
+    # in the next batch; line 9 of the same order arrives with it.
+    undated = (8, "E", None, T0, "Walk-in", "in", "IT-1", Decimal("1"))
+    again = (8, "E", None, T0 + dt.timedelta(hours=2), "Walk-in", "in", "IT-1", Decimal("1"))
+    sibling = (9, "E", None, T0 + dt.timedelta(hours=2), "Walk-in", "in", "IT-2", Decimal("1"))
+    store = str(tmp_path / "store")
+    sink = FeedSink(f"{store}/lines", costing=menu_and_costs(spark), daily_path=f"{store}/daily")
+    sink(spark.createDataFrame([undated], FEED_SCHEMA), 0)
+    sink(spark.createDataFrame([again, sibling], FEED_SCHEMA), 1)
+    assert sorted(r.txn_line_id for r in ingested_lines(spark, sink.lines_path).collect()) == [8, 9]
+    days = daily_drivers_live(spark, sink.daily_path).collect()
+    assert [(r.order_date, r.orders, r.items_sold, r.revenue) for r in days] == [(None, 1, 2.0, 6.5)]
