@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.llm.storage import stored
 from tillsight.sources.tables import fresh_store_path, read_table
 
 
@@ -58,8 +59,9 @@ def read_shards(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
         rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_rows"))
         .select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
+    # Once stored, the list of files has a known size and is sent to the rows if small.
     return (
-        rows.join(files, ["shard", "_file"])
+        rows.join(stored(files, "shard_files"), ["shard", "_file"])
         .withColumn("slot", F.col("_before") + F.col("_row"))
         .drop("_file", "_row", "_before")
     )
