@@ -2,13 +2,14 @@
 
 All n-grams have one global order, rare ones first, by counts kept in a table
 of fixed size. Two sets that are similar enough share one of their first few
-n-grams, which brings candidates together. The order is cut into fragments:
-the overlap of two candidates is counted in each fragment separately and
-summed per pair.
+n-grams, which brings candidates together. The n-grams are also cut into
+fragments. How many each set has per fragment bounds the overlap of a pair, and
+for the pairs left, overlaps are counted in each fragment separately and summed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -84,6 +85,35 @@ def ngram_counts(texts: DataFrame, words: int) -> np.ndarray:
     return table.ravel()
 
 
+def size_class(n: int, percent: int) -> int:
+    """Similar sets are of the same class, or the larger one of the next."""
+    return math.floor(math.log(n) / math.log(100 / percent) + 1e-9)
+
+
+def fragment_sizes(grams: np.ndarray, size: int, percent: int) -> bytes:
+    """How many n-grams (255 at most) fall into each fragment of the hash range.
+    Sets that are compared in one size class have equally many fragments."""
+    fragments = math.ceil((100 / percent) ** (size + 1) / 4)
+    place = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
+    return np.minimum(np.bincount(place.astype(np.int64), minlength=fragments), 255).astype(np.uint8).tobytes()
+
+
+def _may_be_similar(percent: int) -> Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]:
+    """Keeps the rows that fragment sizes don't rule out as similar to any other of their group."""
+    def work(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        kept, n = np.zeros(len(rows), bool), rows["n"].to_numpy()
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            sizes = np.stack([np.frombuffer(b, np.uint8) for b in rows["sizes"].iloc[low:high]]).astype(np.int16)
+            for i in range(high - low - 1):
+                apart = np.abs(sizes[i + 1 :] - sizes[i]).sum(axis=1)
+                near = (100 + percent) * apart <= (100 - percent) * (n[low + i] + n[low + i + 1 : high])
+                kept[low + i + 1 : high] |= near
+                kept[low + i] |= near.any()
+        return rows.loc[kept, ["lead", "size", *MEETING, "set_id"]]
+
+    return work
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of any two sets: overlaps are counted in each
     fragment of the n-gram order and summed."""
@@ -135,6 +165,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(ngram_counts(texts.select("text"), words))  # COUNTERS floats
 
+    names = ["n", "set_id", "first", "size", "sizes", "next_sizes"]
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
             rows = []
@@ -143,26 +175,40 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 same = xxhash.xxh3_64_intdigest(grams.tobytes()) >> 1
                 first = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 order = np.lexsort([grams, rarity.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]])
-                rows.append((len(grams), same, grams[order[:first]].view(np.int64)))
-            yield batch[["id", "text_id"]].join(pd.DataFrame(rows, columns=["n", "set_id", "first"]))
+                size = size_class(max(1, len(grams)), percent)
+                rows.append((len(grams), same, grams[order[:first]].view(np.int64), size,
+                             *[fragment_sizes(grams, s, percent) for s in (size, size + 1)]))
+            yield batch[["id", "text_id"]].join(pd.DataFrame(rows, columns=names))
 
     kind = docs.schema[doc_id].dataType.simpleString()
     sets = stored(texts.mapInPandas(
-        describe, f"id {kind}, text_id bigint, n bigint, set_id bigint, first array<bigint>"), "ngram_sets")
-    keyed = sets.select(F.explode("first").alias("gram"), "set_id")
+        describe, f"id {kind}, text_id bigint, n bigint, set_id bigint, first array<bigint>, size int, "
+        "sizes binary, next_sizes binary"), "ngram_sets")
+    keyed = sets.select(F.explode("first").alias("gram"), "set_id", "size")
     # Sets that share a first n-gram gather around the smallest of them.
     leads = stored(
         keyed.groupBy("gram").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("_last"))
         .filter("lead < _last").select("gram", "lead"), "shared_ngrams")
-    members = stored(keyed.join(leads, "gram").select("lead", "set_id").distinct(), "candidates")
-    wanted = stored(members.select("set_id").distinct(), "candidate_sets")
+    members = stored(keyed.join(leads, "gram").select("lead", "set_id", "size").distinct(), "candidates")
+    row = F.struct("id", "text_id", "n", "size", "sizes", "next_sizes")
     holders = stored(
-        sets.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("id", "text_id")).alias("row")), "holders")
-    same_row = texts["id"].eqNullSafe(holders["row.id"]) & (texts["text_id"] == holders["row.text_id"])
-    bodies = texts.join(holders, same_row).select("set_id", "text")
-    met = meetings(members, ["lead"], "set_id").join(bodies, "set_id")
+        sets.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(row).alias("row"))
+        .select("set_id", "row.*"), "candidate_sets")
+    sized = members.select("lead", "set_id", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
+    compared = meetings(sized, ["lead", "size"], "set_id").join(holders.withColumnRenamed("size", "_size"), "set_id")
+    where = ["lead", "size", *MEETING]
+    near = stored(map_whole_groups(
+        compared.select(
+            *where, "set_id", "n", F.when(F.col("size") == F.col("_size"), F.col("sizes")).otherwise(F.col("next_sizes"))
+            .alias("sizes")),
+        where, _may_be_similar(percent), "lead bigint, size int, _first bigint, _second bigint, set_id bigint"), "near_sets")
+    wanted = stored(
+        holders.join(near.select("set_id").distinct(), "set_id").select(
+            "set_id", F.col("id").alias("_id"), F.col("text_id").alias("_text_id")), "wanted_texts")
+    same_row = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text_id"))
+    bodies = texts.join(wanted, same_row).select("set_id", "text")
     links = map_whole_groups(
-        met.select("lead", *MEETING, "set_id", "text"), ["lead", *MEETING], _link_similar(words, percent),
+        near.join(bodies, "set_id").select(*where, "set_id", "text"), where, _link_similar(words, percent),
         "a bigint, b bigint")
     roots = components(links).withColumnRenamed("node", "set_id")
     placed = stored(
