@@ -143,7 +143,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     spans = "array<struct<start:bigint,end:bigint,label:string{}>>"
     return (
         docs.drop("n_words", "base_places", "detections")
-        .withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+        .withColumn("n_words", F.size(
+            F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")).cast("long"))
         .withColumn("_numbered", F.when(
             F.col(text).rlike(MENTION), F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" "))))
         .withColumns({"_found": F.sort_array(found), "base_places": F.coalesce(base, F.array().cast(spans.format("")))})

@@ -68,8 +68,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = split.withColumn("_windows", windows).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
-        "_shouts": F.regexp_count(body, F.lit("!")),
+        "n_symbols": (F.length(body) - F.length(F.translate(body, "#*$%&|<>", ""))).cast("long"),
+        "_shouts": F.length(body) - F.length(F.replace(body, F.lit("!"), F.lit(""))),
         "_n_lines": F.size("_lines"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         # Sorting is left out for the many texts that repeat nothing.
