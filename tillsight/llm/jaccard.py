@@ -26,6 +26,7 @@ from tillsight.sources.tables import read_table
 COUNTERS = 1 << 20
 PARTS = 64  # the table of counts is summed in this many parts
 FRAGMENT = 4096  # n-grams of the global order whose overlaps are counted at a time
+BROADCAST_ROWS = 200_000  # of three numbers; more are joined by a shuffle
 _MAX_CACHED = 1_000_000
 
 
@@ -98,22 +99,31 @@ def fragment_sizes(grams: np.ndarray, size: int, percent: int) -> bytes:
     return np.minimum(np.bincount(place.astype(np.int64), minlength=fragments), 255).astype(np.uint8).tobytes()
 
 
-def _may_be_similar(percent: int) -> Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]:
-    """Keeps the rows that fragment sizes don't rule out as similar to any other of their group."""
+def _link_near(percent: int) -> Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]:
+    """Links the sets of a group that fragment sizes don't rule out as similar."""
     def work(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        kept, n = np.zeros(len(rows), bool), rows["n"].to_numpy()
+        found, n, ids = [], rows["n"].to_numpy(), rows["set_id"].to_numpy()
         for low, high in zip(bounds[:-1], bounds[1:]):
             sizes = np.stack([np.frombuffer(b, np.uint8) for b in rows["sizes"].iloc[low:high]]).astype(np.int16)
+            near = [np.zeros((2, 0), np.int64)]
             for i in range(high - low - 1):
                 apart = np.abs(sizes[i + 1 :] - sizes[i]).sum(axis=1)
-                near = (100 + percent) * apart <= (100 - percent) * (n[low + i] + n[low + i + 1 : high])
-                kept[low + i + 1 : high] |= near
-                kept[low + i] |= near.any()
-        return rows.loc[kept, ["lead", "size", *MEETING, "set_id"]]
+                allowed = (100 - percent) * (n[low + i] + n[low + i + 1 : high])
+                j = np.flatnonzero((100 + percent) * apart <= allowed) + i + 1
+                near.append(np.stack([np.full(len(j), i), j]))
+            found.append(_stars(ids[low:high], *np.concatenate(near, axis=1)))
+        return pd.concat(found)
 
     return work
 
 
+def _stars(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """As few links as connect the same ids as the links between positions a and b."""
+    roots = local_roots(len(ids), a, b)
+    moved = np.flatnonzero(roots != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[moved], "b": ids[roots[moved]]})
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of any two sets: overlaps are counted in each
     fragment of the n-gram order and summed."""
@@ -141,11 +151,8 @@ def _link_similar(words: int, percent: int) -> Callable[[pd.DataFrame, np.ndarra
             common = _overlaps(sets)
             union = size[:, None] + size[None, :] - common
             a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
-            roots = local_roots(len(sets), a, b)
-            moved = np.flatnonzero(roots != np.arange(len(sets)))
-            found.append(np.stack([ids[low + moved], ids[low + roots[moved]]]))
-        a, b = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": a, "b": b})
+            found.append(_stars(ids[low:high], a, b))
+        return pd.concat(found)
 
     return work
 
@@ -190,26 +197,26 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         keyed.groupBy("gram").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("_last"))
         .filter("lead < _last").select("gram", "lead"), "shared_ngrams")
     members = stored(keyed.join(leads, "gram").select("lead", "set_id", "size").distinct(), "candidates")
-    row = F.struct("id", "text_id", "n", "size", "sizes", "next_sizes")
+    row = F.struct("id", "text_id", "n", F.col("size").alias("own_size"), "sizes", "next_sizes")
     holders = stored(
-        sets.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min(row).alias("row"))
+        sets.groupBy("set_id").agg(F.min(row).alias("row")).join(members.select("set_id").distinct(), "set_id")
         .select("set_id", "row.*"), "candidate_sets")
     sized = members.select("lead", "set_id", F.explode(F.array("size", F.col("size") + 1)).alias("size"))
-    compared = meetings(sized, ["lead", "size"], "set_id").join(holders.withColumnRenamed("size", "_size"), "set_id")
-    where = ["lead", "size", *MEETING]
-    near = stored(map_whole_groups(
-        compared.select(
-            *where, "set_id", "n", F.when(F.col("size") == F.col("_size"), F.col("sizes")).otherwise(F.col("next_sizes"))
-            .alias("sizes")),
-        where, _may_be_similar(percent), "lead bigint, size int, _first bigint, _second bigint, set_id bigint"), "near_sets")
-    wanted = stored(
-        holders.join(near.select("set_id").distinct(), "set_id").select(
-            "set_id", F.col("id").alias("_id"), F.col("text_id").alias("_text_id")), "wanted_texts")
+    fragments = F.when(F.col("size") == F.col("own_size"), F.col("sizes")).otherwise(F.col("next_sizes"))
+    compared = meetings(sized, ["lead", "size"], "set_id").join(holders, "set_id").select(
+        "lead", "size", *MEETING, "set_id", "n", fragments.alias("sizes"))
+    families = components(map_whole_groups(
+        compared, ["lead", "size", *MEETING], _link_near(percent), "a bigint, b bigint"))
+    families = stored(families.select(F.col("node").alias("set_id"), F.col("root").alias("family")), "families")
+    wanted = stored(holders.join(families, "set_id").select(
+        "set_id", F.col("id").alias("_id"), F.col("text_id").alias("_text_id")), "wanted_texts")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     same_row = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text_id"))
-    bodies = texts.join(wanted, same_row).select("set_id", "text")
+    bodies = stored(texts.join(wanted, same_row).select("set_id", "text"), "family_texts")
     links = map_whole_groups(
-        near.join(bodies, "set_id").select(*where, "set_id", "text"), where, _link_similar(words, percent),
-        "a bigint, b bigint")
+        meetings(families, ["family"], "set_id").join(bodies, "set_id").select("family", *MEETING, "text", "set_id"),
+        ["family", *MEETING], _link_similar(words, percent), "a bigint, b bigint")
     roots = components(links).withColumnRenamed("node", "set_id")
     placed = stored(
         sets.join(roots, "set_id", "left").select("id", "n", F.coalesce("root", "set_id").alias("root")), "groups")
