@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from tillsight.operators import breakdowns, segments
 
 FACT_SCHEMA = (
@@ -146,9 +148,32 @@ def test_running_total_across_many_ranges_keeps_ties_together(spark):
     values = [rng.choice([5, 3, 3, 2, -1, 0, 7, 7, 7, 1]) + rng.choice([0, 0.5]) for _ in range(300)]
     rows = spark.createDataFrame([(i, Decimal(str(v))) for i, v in enumerate(values)] + [(999, None)],
                                  "k int, v decimal(10,2)")
-    out = {r.k: r for r in segments.running_total_desc(rows, "v", partitions=6).collect()}
+    out = {r.k: r for r in segments.running_total_desc(rows, "v").collect()}
     total = sum(Decimal(str(v)) for v in values)
     for i, v in enumerate(values):
         expected = sum(Decimal(str(x)) for x in values if x >= v)
         assert out[i]._running == expected and out[i]._total == total
     assert out[999]._running is None
+
+
+def test_running_total_of_many_products_equals_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.range(200_000).select(
+        "id", ((F.xxhash64("id") % 5_000_000) / 100).cast("decimal(20,2)").alias("v"))
+    whole = F.sum("v").over(Window.orderBy(F.desc("v")).rangeBetween(Window.unboundedPreceding, 0))
+    found = segments.running_total_desc(rows, "v").join(rows.select("id", whole.alias("expected")), "id")
+    assert found.count() == 200_000
+    assert found.filter("_running <> expected").count() == 0
+
+
+def test_price_may_rise_a_hundredfold(spark, tables_dir):
+    from tillsight.jobs.reports import sales as typed
+    from tillsight.operators import scenarios
+
+    plans = spark.createDataFrame(
+        [(1, "x", None, Decimal("99"), Decimal("0"))],
+        "scenario_id bigint, scenario_name string, item_name string, price_increase decimal(18,4), volume_drop decimal(18,4)")
+    row = scenarios.price_volume_stress(typed(spark, tables_dir), plans).first()
+    assert row.new_revenue == pytest.approx(100 * row.base_revenue)

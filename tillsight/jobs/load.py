@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import quality
-from tillsight.plans.fact_store import publish_views, replace_table, upsert_by_key
+from tillsight.plans.fact_store import current_table, publish_views, replace_table, source_fingerprint, upsert_by_key
 from tillsight.sources.notebook_read import notebook_frame
 from tillsight.sources.pos_export import (
     drop_header_rows,
@@ -15,11 +15,18 @@ from tillsight.sources.pos_export import (
     typed_sales,
     untypable_fields,
 )
-from tillsight.sources.tables import read_fact_source, store_path
+from tillsight.sources.tables import read_table, store_path
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed(read_fact_source(spark, tables_dir, "pos_lines"))
+    return landed(read_table(spark, tables_dir, "pos_lines"))
+
+
+def fact_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the typed fact of the shop's landed export is kept, one folder
+    for each state of the export's files."""
+    key = source_fingerprint(spark, f"{tables_dir.rstrip('/')}/pos_lines.parquet")
+    return store_path(spark, "typed_fact", key)
 
 
 def load_export(raw: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
@@ -33,29 +40,28 @@ def load_export(raw: DataFrame, fact_path: str, quarantine_path: str) -> DataFra
     return stored
 
 
-def merge_reexport(reexport: DataFrame, fact_path: str, staging_path: str,
-                   sequence: str | None = None) -> DataFrame:
+def merge_reexport(reexport: DataFrame, fact_path: str, sequence: str | None = None) -> DataFrame:
     """Merges a re-exported till file into the stored typed fact.
 
     The re-export is cleaned and typed like any export; every stored line
     whose row_id appears in it is replaced by the re-exported version (the
     latest by `sequence` when the file holds several), other stored lines stay.
-    The merge is written to `staging_path` first, which cuts its lineage from
-    the stored fact, and then replaces the stored fact.
+    The result becomes the fact's new version, which later reports read.
     """
     spark = reexport.sparkSession
     keep = (sequence,) if sequence else ()
     incoming = typed_sales(drop_header_rows(landed(reexport, keep)), keep)
-    merged = upsert_by_key(spark.read.parquet(fact_path), incoming, "row_id", sequence)
-    staged = replace_table(merged, staging_path)
-    return replace_table(staged, fact_path)
+    merged = upsert_by_key(current_table(spark, fact_path), incoming, "row_id", sequence)
+    stored = replace_table(merged, fact_path)
+    publish_views(stored)
+    return stored
 
 
 def pos_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_export(
-        read_fact_source(spark, tables_dir, "pos_lines"),
-        store_path(spark, "sales_typed"),
-        store_path(spark, "sales_quarantine"),
+        read_table(spark, tables_dir, "pos_lines"),
+        fact_path(spark, tables_dir),
+        fact_path(spark, tables_dir) + "_quarantine",
     )
 
 

@@ -8,33 +8,24 @@ of the export's files and shared by all reports (see `sales`).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.jobs.load import fact_path
 from tillsight.operators import breakdowns, drivers, quality, scenarios, segments, statistics
 from tillsight.sources.pos_export import sales_fact
-from tillsight.plans.fact_store import materialized_bucketed, source_fingerprint
-from tillsight.sources.tables import read_fact_source, read_table, store_path
+from tillsight.plans.fact_store import current_table, replace_table
+from tillsight.sources.tables import read_table
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed sales fact of the landed export in `tables_dir`.
-
-    The export is typed once per version of its files and stored under the
-    shared store, keyed by a fingerprint of the files, as a table bucketed by
-    order_id: reports read it pruned to the columns each one needs, and their
-    distinct order counts find the fact already clustered by order.
-    """
-    source = os.path.join(tables_dir, "pos_lines.parquet")
-    key = source_fingerprint(spark, source)
-    return materialized_bucketed(
-        spark,
-        lambda: sales_fact(read_fact_source(spark, tables_dir, "pos_lines")),
-        store_path(spark, "typed_fact", key),
-        "tillsight_typed_fact_" + key.replace("-", "_"),
-        "order_id",
-    )
+    """The typed sales fact of the landed export in `tables_dir`: what
+    `load.pos_export_load` and later merges have stored, or else typed and
+    stored now."""
+    path = fact_path(spark, tables_dir)
+    stored = current_table(spark, path)
+    if stored is None:
+        stored = replace_table(sales_fact(read_table(spark, tables_dir, "pos_lines")), path)
+    return stored
 
 
 def core_kpis(spark, tables_dir):

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.measures import FINE_RATIO_OPERAND, exact_ratio, rounded
 
 # Widths chosen so that revenue x (1 + increase) x (1 - drop) keeps all 12
-# fractional digits: factors up to +-99.9999, money up to 10^16.
-FACTOR = "decimal(6,4)"
+# fractional digits: factors up to +-9999.9999, money up to 10^16.
+FACTOR = "decimal(8,4)"
 SCENARIO_MONEY = "decimal(20,4)"
 
 

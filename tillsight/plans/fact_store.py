@@ -1,13 +1,14 @@
 """Storing the typed fact, publishing report views, and merging re-exports.
 
-Tables are Parquet folders on shared storage. A full refresh replaces the
-folder's contents, so rerunning a load adds no duplicates. The stored fact is
+Tables are Parquet folders on shared storage, one per version. A full refresh
+adds a version and reads go to the latest, so rerunning a load adds no duplicates. The stored fact is
 what reports should read at scale: it is typed once, and every report then
 reads only the columns it needs (column pruning at the Parquet scan).
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -26,13 +27,25 @@ def replace_catalog_table(df: DataFrame, namespace: str, name: str) -> DataFrame
     return spark.table(f"`{namespace}`.`{name}`")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Full refresh of a Parquet table at `path`; returns the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes `df` as the new current version of the table at `path` and
+    returns it. Every version has its own folder, so what was read from an
+    earlier one stays readable. A version counts once it is complete and listed,
+    so a write that fails changes nothing."""
+    spark, version = df.sparkSession, f"{path}/data/{time.time_ns():020d}"
+    df.write.parquet(version)
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.parquet(version)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of the table at `path`, or None."""
+    try:
+        versions = spark.read.schema("version string").parquet(f"{path}/versions")
+    except AnalysisException:
+        return None
+    latest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(latest) if latest else None
 
 
 # The executive report views published over the typed fact.
@@ -65,6 +78,8 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str = "row_id",
     a line); the column is not part of the result. Rows with a NULL key
     cannot be matched and are simply added. One shuffle on the key.
     """
+    unmatched = incoming.filter(F.col(key).isNull()).select(*stored.columns)
+    incoming = incoming.filter(F.col(key).isNotNull())
     if sequence is not None:
         latest = incoming.groupBy(key).agg(F.max(sequence).alias("_latest"))
         incoming = (
@@ -72,11 +87,11 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str = "row_id",
             .filter(F.col(sequence) == F.col("_latest"))
             .drop("_latest", sequence)
         )
-    replaced = incoming.select(key).filter(F.col(key).isNotNull()).distinct()
+    replaced = incoming.select(key).distinct()
     keyed = stored.filter(F.col(key).isNotNull()).join(replaced, key, "left_anti")
     # NULL keys never match; they bypass the join instead of hashing to one partition.
     unkeyed = stored.filter(F.col(key).isNull())
-    return keyed.unionByName(unkeyed).unionByName(incoming.select(*stored.columns))
+    return keyed.unionByName(unkeyed).unionByName(incoming.select(*stored.columns)).unionByName(unmatched)
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
@@ -92,52 +107,3 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
         F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
     ).first()
     return f"{row['n']}_{row['h']}".replace("-", "m")
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def materialized(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
-    """Reads the table at `path` if a complete copy exists, otherwise builds
-    it, stores it there and reads it back."""
-    if not _complete(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def materialized_bucketed(spark: SparkSession, build: Callable[[], DataFrame], path: str,
-                          table: str, bucket_column: str, buckets: int | None = None) -> DataFrame:
-    """Like `materialized`, but stores the table bucketed by `bucket_column`
-    as an external catalog table, so that aggregations keyed on that column
-    (alone or with others) need no shuffle to cluster it.
-
-    The rows are hash-partitioned into one task per bucket before writing, so
-    each bucket is one file. The bucket count defaults to the session's
-    shuffle partitions and is part of the stored location and table name.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    location = f"{path}-b{n}"
-    name = f"{table}_b{n}"
-    if not _complete(spark, location):
-        (
-            build().repartition(n, bucket_column)
-            .write.mode("overwrite")
-            .bucketBy(n, bucket_column)
-            .sortBy(bucket_column)
-            .option("path", location)
-            .saveAsTable(name)
-        )
-    if not spark.catalog.tableExists(name):
-        schema = spark.read.parquet(location).schema
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"CLUSTERED BY (`{bucket_column}`) SORTED BY (`{bucket_column}`) INTO {n} BUCKETS "
-            f"LOCATION '{location}'"
-        )
-    return spark.table(name)

@@ -14,22 +14,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def read_fact_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads a large landing table and makes sure its scan uses the cluster.
-
-    A Parquet file is split by row group; an export written as one large row
-    group arrives as a single split and would be typed by one task. When the
-    scan has fewer splits than the cluster's default parallelism, the rows are
-    spread round-robin first. A table stored as many files or row groups (the
-    normal case at scale) already has enough splits and is left as it is.
-    """
-    df = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables, stream checkpoints and
     lineage cuts: the `spark.checkpoint.dir` setting of the session, or the
