@@ -27,7 +27,7 @@ COUNTERS = 1 << 20
 PARTS = 64  # the table of counts is summed in this many parts
 FRAGMENT = 4096  # n-grams of the global order whose overlaps are counted at a time
 BROADCAST_ROWS = 200_000  # of three numbers; more are joined by a shuffle
-_MAX_CACHED = 1_000_000
+_MAX_CACHED = 200_000
 
 
 class _WordHashes(dict):

@@ -29,7 +29,7 @@ def _is_letter() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-@lru_cache(maxsize=20_000)
+@lru_cache(maxsize=2_000)
 def _letter_vectors(code: int) -> np.ndarray:
     """The letter's vector as permuted for the first, second and third place."""
     signs = np.random.default_rng(code).integers(0, 2, DIMENSIONS, dtype=np.int8) * 2 - 1

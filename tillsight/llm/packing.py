@@ -24,7 +24,7 @@ from tillsight.sources.tables import read_table
 CAPACITY = 2048
 MARKS = ".,;:!?"
 END = b"\0\0\0\0"  # token 0 ends every document
-_MAX_CACHED = 2_000_000
+_MAX_CACHED = 400_000  # words, about 80 MB
 
 
 class WordIds:

@@ -21,7 +21,7 @@ from tillsight.sources.tables import read_table
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MAX_CACHED = 1_000_000
+_MAX_CACHED = 400_000
 ZIPF = 100.0
 _CELLS = 1 << 20  # substrings looked up at a time
 _FIRST_BITS, _REST_BITS = 20, np.uint64(44)
