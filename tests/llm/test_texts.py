@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -31,6 +32,26 @@ def test_repeated_passage_is_cut_from_later_documents(spark):
     assert found[3].text == "Start here now. " and found[4].text == "" and found[4].n_removed == 3
 
 
+def test_passage_of_51_words_is_found_at_any_place_in_a_sentence():
+    rng = random.Random(4)
+    words = lambda n: [rng.choice("abcdefghij") + str(rng.randrange(300)) for _ in range(n)]
+    for ends in (0, 1, 4):
+        for offset in range(40):
+            passage = words(51)
+            for _ in range(ends):
+                passage[rng.randrange(51)] += "."
+            one, other = (set(spans.run_hashes(" ".join(words(n) + passage + words(20)))) for n in (7, offset))
+            assert one & other
+
+
+def test_copy_without_punctuation_is_cut_whole(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice("abcdefghij") * rng.randint(1, 9) for _ in range(n))) for i, n in enumerate((33, 64, 65, 300))]
+    docs = spark.createDataFrame(rows + [(i + 10, t) for i, t in rows], "doc_id int, text string")
+    found = {r.doc_id: r.text for r in spans.drop_repeated_spans(docs).collect()}
+    assert all(found[i] == t and found[i + 10] == "" for i, t in rows)
+
+
 def test_sentences_give_the_text_back():
     for text in filter(None, ODD):
         assert "".join(spans.sentences(text)) == text

@@ -1,14 +1,16 @@
 """Removing passages that repeat across documents.
 
-A window slides over each text's sentences. Every run of several consecutive
-sentences is hashed, equal runs are found by a join over the whole corpus, and
-sentences that lie in a run which occurred before are removed.
+A window slides over each text's sentences. Every run of several short
+sentences or of RUN_LENGTH words is hashed, equal runs are found by a join over
+the whole corpus, and sentences that lie in a run which occurred before are
+removed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,32 +23,101 @@ from tillsight.sources.tables import read_table
 
 RUN_SENTENCES = 3
 RUN_WORDS = 12
+# Any MOST_WORDS places in a row hold a cut that depends on them and on the
+# CONTEXT - 1 words before alone. So a run of RUN_LENGTH words is found in every
+# repeated passage of MOST_WORDS + CONTEXT - 1 + RUN_LENGTH = 51 words.
+MOST_WORDS = 16
+CONTEXT = 4
+RUN_LENGTH = 32
+WORD = re.compile(r"\S+\s*")
+SENTENCE_END = re.compile(r"[.!?](?=\s|\Z)|\n")
+
+
+class Cuts(NamedTuple):
+    """A text's words in lower case, where each starts in the text (and the
+    text's end), and the numbers of the words before which it is cut: `ends` at
+    ends of sentences only, `cuts` also inside long ones. Both have 0 and the
+    number of words."""
+
+    words: list[str]
+    offsets: np.ndarray
+    ends: np.ndarray
+    cuts: np.ndarray
+
+
+def _cuts_inside(words: list[str], ends: np.ndarray) -> list[int]:
+    """Cuts inside sentences: behind the word with the least hash of its last
+    CONTEXT words, for every MOST_WORDS in a row of which none ends a sentence."""
+    ended = np.searchsorted(ends, np.arange(len(words) + 1), "right")
+    inside = np.flatnonzero(ended[MOST_WORDS:] == ended[:-MOST_WORDS])
+    if not len(inside):
+        return []
+    single = np.array(list(map(xxhash.xxh3_64_intdigest, words)), np.uint64)
+    rank, mixed = np.full(len(words), np.iinfo(np.uint64).max), np.uint64(0)
+    for i in range(CONTEXT):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + single[i : len(words) - CONTEXT + 1 + i]
+    rank[CONTEXT - 1 :] = mixed
+    windows = np.lib.stride_tricks.sliding_window_view(rank[::-1], MOST_WORDS)[::-1][inside]
+    last = inside + MOST_WORDS - 1 - windows.argmin(axis=1)
+    found, least = [-1], -1
+    for start, at, value in zip(inside.tolist(), last.tolist(), rank[last].tolist()):
+        # In text that repeats itself a cut serves as long as it is in reach.
+        if found[-1] < start or value != least:
+            found.append(at)
+            least = value
+    return [at + 1 for at in found[1:]]
+
+
+def cut_text(text: str) -> Cuts:
+    found = WORD.findall(text)
+    words = list(map(str.strip, map(str.lower, found)))
+    offsets = len(text) - np.cumsum([0, *map(len, reversed(found))])[::-1]
+    at = np.searchsorted(offsets[:-1], [m.start() for m in SENTENCE_END.finditer(text)], "right")
+    ends = sorted({0, len(words), *at.tolist()})
+    cuts = sorted({*ends, *_cuts_inside(words, at)})
+    offsets[0] = 0
+    return Cuts(words, offsets, np.array(ends), np.array(cuts))
 
 
 def sentences(text: str) -> list[str]:
     """The text cut into sentences that give it back when joined. A sentence
-    ends behind `.`, `!` or `?`, at a line break or after 16 words."""
-    found, start, words = [], 0, 0
-    for word in re.finditer(r"\S+\s*", text):
-        words += 1
-        if words == 16 or "\n" in word[0] or word[0].rstrip()[-1] in ".!?":
-            found.append(text[start : word.end()])
-            start, words = word.end(), 0
-    return found + [text[start:]] * (start < len(text))
-
-
-def runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each sentence the end of the shortest run from it that has
-    RUN_SENTENCES sentences and RUN_WORDS words, and the run's hash. Case and
-    white space don't count. Sentences with no such run ahead are left out."""
-    words = [p.lower().split() for p in parts]
-    total = np.concatenate([[0], np.cumsum(list(map(len, words)))]).astype(np.int64)
-    starts = np.arange(len(parts))
-    ends = np.maximum(starts + RUN_SENTENCES, np.searchsorted(total, total[:-1] + RUN_WORDS))
-    ends = ends[ends <= len(parts)]
-    joined = [" ".join(w) for w in words]
-    hashes = [xxhash.xxh3_64_intdigest(" ".join(joined[i:j])) for i, j in enumerate(ends)]
-    return ends, np.array(hashes, np.uint64).view(np.int64)
+    ends behind `.`, `!` or `?` or at a line break. Longer ones than MOST_WORDS
+    are cut at places that the words around them decide, so that a passage is
+    cut alike wherever it stands."""
+    return _parts(text, cut_text(text)) or [text] * bool(text)
+
+
+def _parts(text: str, places: Cuts) -> list[str]:
+    return [text[places.offsets[a] : places.offsets[b]] for a, b in zip(places.cuts, places.cuts[1:])]
+
+
+def runs(text: Cuts) -> tuple[np.ndarray, np.ndarray, int]:
+    """First words and ends of the runs, and how many of them go forward.
+
+    From every cut the shortest run goes forward that has RUN_LENGTH words, or
+    RUN_SENTENCES sentences and RUN_WORDS words. To every end of a sentence
+    one of RUN_LENGTH words leads up, for the last sentences of a passage."""
+    total = np.arange(len(text.words) + 1)
+    beyond = len(total)
+    long = np.searchsorted(total, total[text.cuts] + RUN_LENGTH)
+    ends = np.append(text.ends, [beyond] * RUN_SENTENCES)
+    short = np.maximum(np.searchsorted(text.ends, text.cuts, "right") + RUN_SENTENCES - 1,
+                       np.searchsorted(text.ends, np.searchsorted(total, total[text.cuts] + RUN_WORDS)))
+    stop = np.minimum(long, ends[np.minimum(short, len(ends) - 1)])
+    start = np.searchsorted(total, total[text.ends] - RUN_LENGTH, "right") - 1
+    ahead, behind = stop < beyond, start >= 0
+    return (np.concatenate([text.cuts[ahead], start[behind]]), np.concatenate([stop[ahead], text.ends[behind]]),
+            int(ahead.sum()))
+
+
+def run_hashes(body: str) -> np.ndarray:
+    """Hashes of a text's runs. Case and white space don't count. Runs forward
+    equal only runs forward, as both kinds can cover the same words."""
+    text = cut_text(body)
+    starts, stops, ahead = runs(text)
+    hashes = [xxhash.xxh3_64_intdigest(" ".join(text.words[a:b]), seed=int(i >= ahead))
+              for i, (a, b) in enumerate(zip(starts.tolist(), stops.tolist()))]
+    return np.array(hashes, np.uint64).view(np.int64)
 
 
 def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -63,7 +134,7 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     def hash_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(runs=[runs(sentences(t))[1] for t in batch.pop("text")])
+            yield batch.assign(runs=[run_hashes(t) for t in batch.pop("text")])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     hashed = stored(
@@ -85,10 +156,15 @@ def drop_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             if found is None:
                 rows.append((body, 0))
                 continue
-            parts = sentences(body)
-            ends, gone = runs(parts)[0], np.zeros(len(parts) + 1, np.int64)
-            np.add.at(gone, found, 1)
-            np.add.at(gone, ends[found], -1)
+            places = cut_text(body)
+            parts = _parts(body, places)
+            first, end, _ = runs(places)
+            gone = np.zeros(len(parts) + 1, np.int64)
+            # Sentences that lie in a run as a whole.
+            first = np.searchsorted(places.cuts, first[found])
+            end = np.searchsorted(places.cuts, end[found], "right") - 1
+            np.add.at(gone, first[first < end], 1)
+            np.add.at(gone, end[first < end], -1)
             kept = np.cumsum(gone[:-1]) == 0
             rows.append(("".join(p for p, k in zip(parts, kept) if k), int((~kept).sum())))
         return pd.DataFrame(rows, columns=["text", "n_removed"])
