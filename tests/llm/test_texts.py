@@ -52,6 +52,16 @@ def test_copy_without_punctuation_is_cut_whole(spark):
     assert all(found[i] == t and found[i + 10] == "" for i, t in rows)
 
 
+def test_copies_in_scripts_without_spaces_are_cut(spark):
+    chinese = "昨天下了一整天的雨。街上没有一个人带着雨伞！大家都早早地回家了，对吧？"
+    rng = random.Random(6)
+    thai = "".join(rng.choice("กขคงจชซญดตถทนบปผพมยรลวสหอ") for _ in range(150))  # made up, not real words
+    rows = [(1, chinese), (2, "我先说一句别的话。" + chinese), (3, thai), (4, "ฮฮฮฮฮ" + thai), (5, thai), (6, "今天天气很好。")]
+    found = {r.doc_id: r.text for r in spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found[1] == chinese and found[2] == "我先说一句别的话。" and found[5] == "" and found[6] == rows[5][1]
+    assert found[3] == thai and len(found[4]) < 40
+
+
 def test_sentences_give_the_text_back():
     for text in filter(None, ODD):
         assert "".join(spans.sentences(text)) == text

@@ -29,18 +29,24 @@ RUN_WORDS = 12
 MOST_WORDS = 16
 CONTEXT = 4
 RUN_LENGTH = 32
-WORD = re.compile(r"\S+\s*")
-SENTENCE_END = re.compile(r"[.!?](?=\s|\Z)|\n")
+# Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer,
+# Japanese and Chinese. Each is cut and hashed as a word but counts as half of one.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+            "\uff66-\uff9f\U00020000-\U0003ffff")
+WORD = re.compile(rf"(?:[{UNSPACED}][^\s\w{UNSPACED}]*|[^\s{UNSPACED}]+)\s*")
+SENTENCE_END = re.compile(rf"[.!?。！？｡][」』）]*(?=\s|\Z|[{UNSPACED}])|\n")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 class Cuts(NamedTuple):
     """A text's words in lower case, where each starts in the text (and the
-    text's end), and the numbers of the words before which it is cut: `ends` at
-    ends of sentences only, `cuts` also inside long ones. Both have 0 and the
-    number of words."""
+    text's end), the length up to each in half words, and the numbers of the
+    words before which it is cut: `ends` at ends of sentences only, `cuts` also
+    inside long ones. Both have 0 and the number of words."""
 
     words: list[str]
     offsets: np.ndarray
+    total: np.ndarray
     ends: np.ndarray
     cuts: np.ndarray
 
@@ -72,16 +78,17 @@ def cut_text(text: str) -> Cuts:
     found = WORD.findall(text)
     words = list(map(str.strip, map(str.lower, found)))
     offsets = len(text) - np.cumsum([0, *map(len, reversed(found))])[::-1]
+    sizes = [1 if _UNSPACED.match(w) else 2 for w in found] if _UNSPACED.search(text) else [2] * len(found)
     at = np.searchsorted(offsets[:-1], [m.start() for m in SENTENCE_END.finditer(text)], "right")
     ends = sorted({0, len(words), *at.tolist()})
     cuts = sorted({*ends, *_cuts_inside(words, at)})
     offsets[0] = 0
-    return Cuts(words, offsets, np.array(ends), np.array(cuts))
+    return Cuts(words, offsets, np.cumsum([0, *sizes]), np.array(ends), np.array(cuts))
 
 
 def sentences(text: str) -> list[str]:
     """The text cut into sentences that give it back when joined. A sentence
-    ends behind `.`, `!` or `?` or at a line break. Longer ones than MOST_WORDS
+    ends behind `.`, `!`, `?` or `。` or at a line break. Longer ones than MOST_WORDS
     are cut at places that the words around them decide, so that a passage is
     cut alike wherever it stands."""
     return _parts(text, cut_text(text)) or [text] * bool(text)
@@ -97,14 +104,14 @@ def runs(text: Cuts) -> tuple[np.ndarray, np.ndarray, int]:
     From every cut the shortest run goes forward that has RUN_LENGTH words, or
     RUN_SENTENCES sentences and RUN_WORDS words. To every end of a sentence
     one of RUN_LENGTH words leads up, for the last sentences of a passage."""
-    total = np.arange(len(text.words) + 1)
+    total = text.total
     beyond = len(total)
-    long = np.searchsorted(total, total[text.cuts] + RUN_LENGTH)
+    long = np.searchsorted(total, total[text.cuts] + 2 * RUN_LENGTH)
     ends = np.append(text.ends, [beyond] * RUN_SENTENCES)
     short = np.maximum(np.searchsorted(text.ends, text.cuts, "right") + RUN_SENTENCES - 1,
-                       np.searchsorted(text.ends, np.searchsorted(total, total[text.cuts] + RUN_WORDS)))
+                       np.searchsorted(text.ends, np.searchsorted(total, total[text.cuts] + 2 * RUN_WORDS)))
     stop = np.minimum(long, ends[np.minimum(short, len(ends) - 1)])
-    start = np.searchsorted(total, total[text.ends] - RUN_LENGTH, "right") - 1
+    start = np.searchsorted(total, total[text.ends] - 2 * RUN_LENGTH, "right") - 1
     ahead, behind = stop < beyond, start >= 0
     return (np.concatenate([text.cuts[ahead], start[behind]]), np.concatenate([stop[ahead], text.ends[behind]]),
             int(ahead.sum()))
