@@ -80,6 +80,24 @@ def test_vectors_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("shared", [0.5, 0.8])
+def test_links_of_vectors_with_a_common_direction(spark, shared):
+    rng = np.random.default_rng(6)
+    unit = embeddings.unit
+    common = np.eye(64)[0] * np.sqrt(shared)
+    aside = lambda n: unit(np.c_[np.zeros(n), rng.normal(size=(n, 63))])
+    one = aside(1500)
+    close = (0.905 - shared) / (1 - shared)  # makes the cosine of each pair 0.905
+    turn = aside(1500)
+    turn = unit(turn - np.einsum("ij,ij->i", turn, one)[:, None] * one)
+    other = close * one + np.sqrt(1 - close**2) * turn
+    vectors = np.concatenate([common + np.sqrt(1 - shared) * x for x in (one, other)])
+    expected = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = sum(r.n_links for r in embeddings.link_vectors(rows).collect())
+    assert expected >= 3000 and 0.9 * expected <= found <= expected
+
+
 def test_no_sound_vector(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in sorted(embeddings.link_vectors(rows).collect())] == [(1, 0, 1, True), (2, 0, 2, True)]

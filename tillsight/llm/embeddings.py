@@ -20,7 +20,11 @@ from tillsight.llm.groups import MEETING, local_roots, map_whole_groups, meeting
 from tillsight.llm.storage import stored
 from tillsight.sources.tables import read_table
 
-SUBSTRING_BITS = 16
+# Lengths of the substrings, in the order they are tried.
+SUBSTRING_BITS = (16, 12, 8, 4)
+MOST_TABLES = 128
+# Share of pairs at the threshold that may have no substring in common.
+MISSED = 0.07
 
 
 def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -40,29 +44,58 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def hash_tables(vectors: DataFrame, tables: int, sample_size: int) -> DataFrame:
-    """Adds `keys`, the vector's key in each table. Rotations are learnt on
-    about `sample_size` vectors; every vector gets its keys."""
+def pairs_at(sample: np.ndarray, threshold: float, count: int = 4000) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with a cosine of `threshold`: vectors of the sample, each with
+    itself turned towards another one."""
+    rng = np.random.default_rng(0)
+    first, other = (sample[rng.integers(0, len(sample), count)] for _ in range(2))
+    aside = other - np.einsum("ij,ij->i", first, other)[:, None] * first
+    size = np.linalg.norm(aside, axis=1, keepdims=True)
+    turned = threshold * first + np.sqrt(max(1 - threshold**2, 0)) * aside / np.maximum(size, 1e-9)
+    return first, np.where(size > 1e-9, turned, first)
+
+
+def learn_tables(sample: np.ndarray, threshold: float, tables: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sample's centre and the planes whose sides make up each table's key.
+
+    Vectors with a common direction are further apart as seen from their
+    centre. So tables are added to the first `tables` until pairs at the
+    threshold share a key. Where MOST_TABLES aren't enough, keys get shorter, and
+    in the end all vectors are compared."""
+    centre = sample.mean(axis=0)
+    first, second = (x - centre for x in pairs_at(sample, threshold))
+    rotations: list[np.ndarray] = []
+    for bits in SUBSTRING_BITS:
+        cuts = np.array_split(np.arange(sample.shape[1]), -(-sample.shape[1] // bits))
+        planes, missed = [], np.ones(len(first), bool)
+        while len(planes) < tables or (missed.mean() > MISSED and len(planes) < MOST_TABLES):
+            turn, part = divmod(len(planes), len(cuts))
+            if turn == len(rotations):
+                rotations.append(learn_rotation(sample - centre, turn))
+            planes.append(rotations[turn][:, cuts[part]])
+            missed &= ((first @ planes[-1] >= 0) != (second @ planes[-1] >= 0)).any(axis=1)
+        if missed.mean() <= MISSED:
+            return centre, planes
+    return centre, [np.zeros((sample.shape[1], 0))]
+
+
+def hash_tables(vectors: DataFrame, threshold: float, tables: int, sample_size: int) -> DataFrame:
+    """Adds `keys`, the vector's key in each table. Tables are learnt on about
+    `sample_size` vectors; every vector gets its keys."""
     count = vectors.count()
     share = min(1.0, sample_size / max(count, 1))
     chosen = vectors.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000)
     sample = np.array([r[0] for r in chosen.select("vector").limit(2 * sample_size).collect()], float)
     if not len(sample):
         sample = np.array([vectors.first()["vector"]], float)
-    sample = unit(sample)
-    centre = sample.mean(axis=0)
-    cuts = np.array_split(np.arange(sample.shape[1]), -(-sample.shape[1] // SUBSTRING_BITS))
-    rotations = [learn_rotation(sample - centre, seed) for seed in range(-(-tables // len(cuts)))]
+    centre, planes = learn_tables(unit(sample), threshold, tables)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             rows = unit(np.stack(batch["vector"].to_numpy())) - centre
-            keys = [
-                (rows @ r[:, cut] >= 0) @ (1 << np.arange(len(cut)))
-                for r in rotations for cut in cuts
-            ][:tables]
+            keys = [(rows @ p >= 0) @ (1 << np.arange(p.shape[1])) for p in planes]
             yield batch.assign(keys=list(np.stack(keys, axis=1).astype(np.int32)))
 
     return vectors.mapInPandas(index, "at bigint, vector array<double>, keys array<int>")
@@ -101,7 +134,8 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     Vectors that are NULL, zero or hold NULL or non-finite components link with
     nothing, and so do those shorter or longer than most. Repeated rows are
     rows of their own and link with each other. A pair at the threshold itself
-    is found with a chance of over 0.9, closer ones almost surely.
+    is found with a chance of over 0.9, closer ones almost surely. `tables` is
+    the least number of hash tables; vectors with a common direction get more.
     """
     rows = stored(vectors.select(
         F.monotonically_increasing_id().alias("at"), F.col(vec_id).alias("id"),
@@ -112,7 +146,8 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     if length is None:
         linked = rows.select("at", F.lit(0).cast("long").alias("n_links"), F.col("at").alias("root")).limit(0)
     else:
-        indexed = stored(hash_tables(sound.filter(F.size("vector") == length["n"]), tables, sample_size), "vector_keys")
+        indexed = stored(hash_tables(
+            sound.filter(F.size("vector") == length["n"]), threshold, tables, sample_size), "vector_keys")
         keyed = indexed.select("*", F.posexplode("keys").alias("table", "key"))
         found = stored(map_whole_groups(
             meetings(keyed, ["table", "key"], "at"), ["table", "key", *MEETING], _compare(threshold),
