@@ -98,6 +98,14 @@ def test_links_of_vectors_with_a_common_direction(spark, shared):
     assert expected >= 3000 and 0.9 * expected <= found <= expected
 
 
+def test_vectors_of_every_length_link_with_their_own(spark):
+    rng = np.random.default_rng(7)
+    vectors = [rng.normal(size=n).tolist() for n in [48] * 60 + [24] * 20 + [3]]
+    rows = spark.createDataFrame(list(enumerate(vectors * 2)), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r for r in embeddings.link_vectors(rows).collect()}
+    assert all(found[i].n_links == 1 and found[i].component_id == i % len(vectors) for i in found)
+
+
 def test_no_sound_vector(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in sorted(embeddings.link_vectors(rows).collect())] == [(1, 0, 1, True), (2, 0, 2, True)]

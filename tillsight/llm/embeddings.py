@@ -80,29 +80,39 @@ def learn_tables(sample: np.ndarray, threshold: float, tables: int) -> tuple[np.
 
 
 def hash_tables(vectors: DataFrame, threshold: float, tables: int, sample_size: int) -> DataFrame:
-    """Adds `keys`, the vector's key in each table. Tables are learnt on about
-    `sample_size` vectors; every vector gets its keys."""
-    count = vectors.count()
-    share = min(1.0, sample_size / max(count, 1))
-    chosen = vectors.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = np.array([r[0] for r in chosen.select("vector").limit(2 * sample_size).collect()], float)
-    if not len(sample):
-        sample = np.array([vectors.first()["vector"]], float)
-    centre, planes = learn_tables(unit(sample), threshold, tables)
+    """Adds `keys`, the vector's key in each table. Vectors of each length have
+    tables of their own, learnt on about `sample_size` of them; every vector
+    gets its keys."""
+    learnt = {}
+    for n, count in vectors.groupBy(F.size("vector")).count().collect():
+        alike = vectors.filter(F.size("vector") == n)
+        share = min(1.0, sample_size / count)
+        chosen = alike.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < share * 1_000_000)
+        sample = np.array([r[0] for r in chosen.select("vector").limit(2 * sample_size).collect()], float)
+        if not len(sample):
+            sample = np.array([alike.first()["vector"]], float)
+        learnt[n] = learn_tables(unit(sample), threshold, tables)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            rows = unit(np.stack(batch["vector"].to_numpy())) - centre
-            keys = [(rows @ p >= 0) @ (1 << np.arange(p.shape[1])) for p in planes]
-            yield batch.assign(keys=list(np.stack(keys, axis=1).astype(np.int32)))
+            for n, alike in batch.groupby(batch["vector"].map(len)):
+                centre, planes = learnt[n]
+                rows = unit(np.stack(alike["vector"].to_numpy())) - centre
+                keys = [(rows @ p >= 0) @ (1 << np.arange(p.shape[1])) for p in planes]
+                yield alike.assign(keys=list(np.stack(keys, axis=1).astype(np.int32)))
 
     return vectors.mapInPandas(index, "at bigint, vector array<double>, keys array<int>")
 
 
 def _compare(threshold: float):
     def work(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        # Groups are sorted by the length of their vectors.
+        length = rows["length"].to_numpy()
+        edges = [0, *(np.flatnonzero(length[1:] != length[:-1]) + 1), len(rows)]
+        return pd.concat([
+            compare(rows.iloc[a:b], bounds[(bounds >= a) & (bounds <= b)] - a) for a, b in zip(edges, edges[1:])])
+
+    def compare(rows: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
         vectors, keys = unit(np.stack(rows["vector"].to_numpy())), np.stack(rows["keys"].to_numpy())
         own, table = rows["_own"].to_numpy(), rows["table"].to_numpy()
         within = (rows["_first"] == rows["_second"]).to_numpy()
@@ -132,7 +142,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     links) and `kept` (it is the component's smallest).
 
     Vectors that are NULL, zero or hold NULL or non-finite components link with
-    nothing, and so do those shorter or longer than most. Repeated rows are
+    nothing. Others link with vectors of their own length. Repeated rows are
     rows of their own and link with each other. A pair at the threshold itself
     is found with a chance of over 0.9, closer ones almost surely. `tables` is
     the least number of hash tables; vectors with a common direction get more.
@@ -142,19 +152,15 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
         F.col(embedding).cast("array<double>").alias("vector")), "vectors")
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     sound = rows.filter(~F.exists("vector", odd) & F.exists("vector", lambda x: x != 0)).select("at", "vector")
-    length = sound.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        linked = rows.select("at", F.lit(0).cast("long").alias("n_links"), F.col("at").alias("root")).limit(0)
-    else:
-        indexed = stored(hash_tables(
-            sound.filter(F.size("vector") == length["n"]), threshold, tables, sample_size), "vector_keys")
-        keyed = indexed.select("*", F.posexplode("keys").alias("table", "key"))
-        found = stored(map_whole_groups(
-            meetings(keyed, ["table", "key"], "at"), ["table", "key", *MEETING], _compare(threshold),
-            "at bigint, links bigint, root bigint"), "vector_links")
-        roots = components(found.select(F.col("at").alias("a"), F.col("root").alias("b")))
-        linked = found.groupBy("at").agg(F.sum("links").alias("n_links")).join(
-            roots.withColumnRenamed("node", "at"), "at")
+    indexed = stored(hash_tables(sound, threshold, tables, sample_size), "vector_keys")
+    keyed = indexed.select("*", F.size("vector").alias("length"), F.posexplode("keys").alias("table", "key"))
+    group = ["length", "table", "key"]
+    found = stored(map_whole_groups(
+        meetings(keyed, group, "at"), [*group, *MEETING], _compare(threshold),
+        "at bigint, links bigint, root bigint"), "vector_links")
+    roots = components(found.select(F.col("at").alias("a"), F.col("root").alias("b")))
+    linked = found.groupBy("at").agg(F.sum("links").alias("n_links")).join(
+        roots.withColumnRenamed("node", "at"), "at")
     all_rows = stored(rows.select("at", "id").join(linked, "at", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "at").alias("root")),
         "vector_components")
