@@ -146,3 +146,14 @@ def test_main_text_of_pages(spark):
     assert found[0].text == "Rain & wind\nIt rained all day.\nThen more."
     assert found[1].text.startswith("Rain & wind") and "Buy" not in found[1].text and "Great" not in found[1].text
     assert [r.text for r in found[2:]] == ["", "", "", ""]
+
+
+def test_names_do_not_overrule_the_text_inside(spark, tables_dir):
+    model = html.learn_model(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    text = "The rain fell on the old town all day, and nobody who walked there had brought an umbrella along. " * 3
+    body = f"<p>{text}</p><p>{text}</p><p>{text}</p>"
+    whole = "\n".join([text.strip()] * 3)
+    inside = f'<article>{body}<section id="related-work"><h2 id="search">Earlier rain</h2>{body}</section><div class="ad">Buy now</div></article>'
+    assert model.main_text(f"<body><nav><a href=a>Home</a></nav>{inside}</body>") == f"{whole}\nEarlier rain\n{whole}"
+    wrapped = f'<div id="page-with-sidebar">{body}<div class="sidebar"><a href=a>Home</a></div></div>'
+    assert model.main_text(f"<body>{wrapped}<footer>{text}</footer></body>") == whole

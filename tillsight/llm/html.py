@@ -33,6 +33,12 @@ BOILERPLATE_NAMES = (
     "nav header footer aside form menu dialog navigation navbar sidebar banner ad ads advert advertisement sponsored promo "
     "cookie consent notice popup modal newsletter subscribe share social related comment comments breadcrumb pagination "
     "widget login search copyright").split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are boilerplate whatever they hold.
+BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
+# How much less likely an element named as boilerplate is content. The text inside
+# can outweigh it, as in a section `related-work` or a wrapper `page-with-sidebar`.
+NAMED_WEIGHT = 0.002
 PRIOR_WEIGHT = 20.0
 # Children of boilerplate, content and frames (columns in the same order) before any page is seen.
 PRIOR_CHILDREN = ((1000.0, 0.1, 0.1), (1.0, 50.0, 0.1), (20.0, 20.0, 20.0))
@@ -63,7 +69,9 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in NAME.findall(v.lower())]
+        # The id of a heading repeats its words and doesn't tell what part of the page it is.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = [n for k, v in attrs if v and k in naming for n in NAME.findall(v.lower())]
         self.block += tag not in INLINE
         if tag in VOID:
             if tag == "br":
@@ -136,6 +144,8 @@ class ContentModel:
         2`), was seen on elements of each kind."""
         inside = [[n + w for n, w in zip(counts.get(f"in {k}", (0, 0, 0)), PRIOR_CHILDREN[k])] for k in KINDS]
         self.children = [[n / sum(row) for n in row] for row in inside]
+        # Pages with nothing else in their main text don't rule it out on others.
+        self.children[CONTENT][BOILERPLATE] = max(self.children[CONTENT][BOILERPLATE], 0.02)
         total = [sum(row[k] for row in inside) for k in KINDS]
         self.potentials = {}
         for feature, seen in counts.items():
@@ -150,8 +160,10 @@ class ContentModel:
         for feature in features:
             if feature in self.potentials:
                 value = [a * b for a, b in zip(value, self.potentials[feature])]
-        if not frame and not _BOILERPLATE.isdisjoint(features):
+        if not frame and features[0] in BOILERPLATE_TAGS:
             return [1.0, 0.0, 0.0]
+        if not frame and not _BOILERPLATE.isdisjoint(features):
+            return [value[0], value[1] * NAMED_WEIGHT, value[2] * NAMED_WEIGHT]
         return [value[0] * 1e-4, *value[1:]] if not _CONTENT.isdisjoint(features) else value
 
     def content_elements(self, page: Page) -> list[bool]:
