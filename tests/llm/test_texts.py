@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -132,6 +133,23 @@ def test_license_phrases_and_their_places(spark):
     assert sorted((p.start, p.label) for p in row.base_places) == [(1, "mit"), (7, "cc-by-nc"), (13, "apache-2")]
 
 
+def test_license_texts_without_the_name_of_the_license(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\")",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+        "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "label string, text string")).collect()
+    assert all({d.label for d in r.detections} == {r.label} for r in found)
+
+
+def test_every_license_rule_is_reached(spark):
+    rules = [(re.sub(r"\(\?:(\w+)[^)]*\)|\[(\w)\w*\]|(\w)\?", r"\1\2\3", p), label) for _, p, label, _ in licenses.signature_rules()]
+    rows = licenses.scan_licenses(spark.createDataFrame(rules, "text string, label string"))
+    assert rows.filter("size(detections) = 0").count() == 0
+
+
 # Made-up pages, with and without marked main text.
 MARKED = """<html><body><nav><a href=/>Home</a></nav><article><h1>Rain &amp; wind</h1><p>It  rained
 all day.<p>Then <a href=x>more</a>.</article><footer>(c) us</footer></body></html>"""

@@ -1,7 +1,8 @@
 """License scan by ordered signature rules.
 
-A rule is a phrase of word patterns that names a license. Rules run only where
-their keyword occurs, and only on texts that mention licensing at all. Where
+A rule is a phrase of word patterns: a citation of a license by name, or words
+of its text or standard header that other licenses lack. Rules run only where
+their keyword occurs, and only on texts that can match one at all. Where
 detections overlap, one that lies inside another is dropped; of two that cover
 the same words, the rule of higher priority wins.
 """
@@ -9,6 +10,8 @@ the same words, the rule of higher priority wins.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,6 @@ from tillsight.sources.tables import read_table
 # What separates words: ASCII other than digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Only texts with one of these are scanned; every rule needs one of them.
-MENTION = rf"(?i)licen[cs]|public{GAP}domain|gpl|cc{GAP}(?:by|0)|cc0|creative{GAP}commons|wtfpl|gfdl"
-
 # Phrases that always count, with their labels.
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -46,7 +46,7 @@ NAMES = {
     "lgpl": ("gnu lesser general public license", "lgpl"),
     "agpl-3": ("gnu affero general public license version 3", "agpl v?3", "agplv3"),
     "agpl": ("gnu affero general public license", "agpl"),
-    "mpl-2": ("mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"),
+    "mpl-2": ("mozilla public license version 2 0", "mozilla public license v?2 0", "mozilla public license v 2 0", "mpl 2 0"),
     "epl": ("eclipse public license", "epl 1 0", "epl 2 0"),
     "eupl": ("european union public licen[cs]e", "eupl"),
     "cddl": ("common development and distribution license", "cddl"),
@@ -77,9 +77,105 @@ CITATIONS = {
     "{} licen[cs]e": 0.7,
 }
 
+# Words of the licenses themselves and of the headers they ask for.
+TEXTS = {
+    "mit": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
+    "isc": (
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that",
+    ),
+    "0bsd": ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software",),
+    "bsd": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer",
+    ),
+    "bsd-3-clause": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "nor the names of contributors may be used to endorse or promote products derived from this software",
+    ),
+    "bsd-4-clause": ("all advertising materials mentioning features or use of this software must display the following acknowledge?ment",),
+    "zlib": (
+        "the origin of this software must not be misrepresented you must not claim that you wrote the original software",
+        "altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
+    ),
+    "apache-2": (
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce",
+        "apache license version 2 0 january 2004",
+    ),
+    "apache-1.1": ("products derived from this software may not be called apache nor may apache appear in their name",),
+    "gpl-2": (
+        "gnu general public license as published by the free software foundation either version 2 of the license",
+        "gnu general public license version 2 as published by the free software foundation",
+        "gnu general public license version 2 june 1991",
+    ),
+    "gpl-3": (
+        "gnu general public license as published by the free software foundation either version 3 of the license",
+        "gnu general public license version 3 as published by the free software foundation",
+        "gnu general public license version 3 29 june 2007",
+    ),
+    "gpl": (
+        "the licenses for most software are designed to take away your freedom to share and change it",
+        "the gnu general public license is a free copyleft license for software and other kinds of works",
+    ),
+    "lgpl-2.1": (
+        "gnu lesser general public license as published by the free software foundation either version 2 1 of the license",
+        "gnu lesser general public license version 2 1 february 1999",
+    ),
+    "lgpl-3": (
+        "gnu lesser general public license as published by the free software foundation either version 3 of the license",
+        "this version of the gnu lesser general public license incorporates the terms and conditions of version 3",
+    ),
+    "agpl-3": (
+        "gnu affero general public license as published by the free software foundation either version 3 of the license",
+        "gnu affero general public license version 3 19 november 2007",
+    ),
+    "mpl-2": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "if a copy of the mpl was not distributed with this file you can obtain one at",
+        "this source code form is incompatible with secondary licenses as defined by the mozilla public license",
+    ),
+    "mpl-1.1": ("the contents of this file are subject to the mozilla public license version 1 1",),
+    "epl": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        "the accompanying program is provided under the terms of this eclipse public license",
+    ),
+    "cddl": ("the contents of this file are subject to the terms of the common development and distribution license",),
+    "boost": (
+        "distributed under the boost software license version 1 0",
+        "obtaining a copy of the software and accompanying documentation covered by this license",
+        "unless such copies or derivative works are solely in the form of machine executable object code generated by a source language processor",
+    ),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary",
+    ),
+    "wtfpl": ("you just do what the fuck you want to",),
+    "ofl": (
+        "this font software is licensed under the sil open font license version 1 1",
+        "neither the font software nor any of its individual components in original or modified versions may be sold by itself",
+    ),
+    "cc0": (
+        "the person who associated a work with this deed has dedicated the work to the public domain",
+        "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders",
+    ),
+    "artistic": ("the copyright holder maintains some semblance of artistic control over the development of the package",),
+    "gfdl": (
+        "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license",
+        "with no invariant sections no front cover texts and no back cover texts",
+    ),
+    "odbl": ("this database is made available under the open database license",),
+}
+
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
-    """(keyword, phrase, label, priority) for every name in every citation."""
+    """(keyword, phrase, label, priority) for every name in every citation and
+    for the words of the licenses themselves."""
     rules = [(p.split()[1], p, label, 0.8) for p, label in BASE_PHRASES.items()]
     rules += [("domain", "(?:in|into|to) the public domain", "public-domain", 0.8)]
     for label, names in NAMES.items():
@@ -88,9 +184,26 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
             rules += [(keyword, c.format(name), label, sure) for c, sure in CITATIONS.items()]
             if TELLING.search(name):
                 rules.append((keyword, name, label, 0.6))
+    for label, phrases in TEXTS.items():
+        rules += [(max(re.findall("[a-z0-9]+(?= |$)", p), key=len), p, label, 1.0) for p in phrases]
     return rules
 
 
+def _can_match(text: Column) -> Column:
+    """False only for texts that no rule matches. Every rule has `licen`, is a
+    name or other short phrase, or needs its keyword."""
+    short, keywords = {"licen[cs]"}, set()
+    for keyword, phrase, _, _ in signature_rules():
+        if "licen" not in phrase:
+            if len(phrase.split()) <= 4:
+                short.add(GAP.join(phrase.split()))
+            else:
+                keywords.add(keyword)
+    least = sorted(p for p in short if not any(q != p and p.startswith(q) for q in short))
+    held = lambda lower: reduce(or_, [F.contains(lower, F.lit(k)) for k in sorted(keywords)])
+    return text.rlike("(?i)" + "|".join(least)) | F.exists(F.array(F.lower(text)), held)
+
+
 def _pattern(phrase: str) -> str:
     """Matches `phrase` in text whose words carry their number, as in
     ` 0:under 1:the `. Groups 1 and 2 are the first and the last word's number."""
@@ -146,7 +259,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_words", F.size(
             F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")).cast("long"))
         .withColumn("_numbered", F.when(
-            F.col(text).rlike(MENTION), F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" "))))
+            _can_match(F.col(text)), F.concat(F.lit(" "), F.array_join(numbered, " "), F.lit(" "))))
         .withColumns({"_found": F.sort_array(found), "base_places": F.coalesce(base, F.array().cast(spans.format("")))})
         .withColumn("detections", F.coalesce(
             _outermost(F.col("_found")), F.array().cast(spans.format(",priority:double"))))
