@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pydoc
 import random
 import re
 
@@ -127,6 +128,18 @@ def test_language_of_held_out_texts(spark, tables_dir):
     assert both.filter("lang_pred = lang").count() > 0.95 * both.count()
 
 
+def test_short_documents_keep_their_place(spark):
+    prose = " ".join(pydoc.getdoc(f) for m in (os, random, re, pydoc) for f in vars(m).values() if callable(f))
+    words = re.findall("[A-Za-z]+", prose)
+    short = [" ".join(words[i : i + 10]) for i in range(0, 3000, 10)]
+    rows = [(" ".join(words[3000:]), "en")] + [(t, None) for t in short] + [("word " * 50, None), ("12 34", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    kept = {r.text for r in language.keep_known_languages(docs).collect()}
+    assert len(kept & set(short)) >= 0.98 * len(set(short))
+    unlabelled = docs.selectExpr("text", "CAST(NULL AS STRING) AS lang")
+    assert language.keep_known_languages(unlabelled).count() == len(rows) - 1
+
+
 def test_license_phrases_and_their_places(spark):
     text = "Code under the MIT license. Text is CC-BY-NC, or see the Apache License, Version 2.0"
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()

@@ -21,6 +21,9 @@ from tillsight.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# In alphabetic scripts two triples of a text are equal about once in so many cases.
+USUAL_TRIPLES = 300
+CHANCE = 3 / DIMENSIONS**0.5
 _BLOCK = 4096  # letter triples bound at a time
 
 
@@ -36,9 +39,10 @@ def _letter_vectors(code: int) -> np.ndarray:
     return np.stack([np.roll(signs, 2), np.roll(signs, 1), signs])
 
 
-def profile(text: str | None) -> np.ndarray | None:
-    """Unit vector of a text, or None if it has no letter. Case is ignored and
-    whatever stands between words counts as one gap."""
+def letter_triples(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+    """Different letter triples of a text and how often each occurs, or None if
+    it has no letter. Case is ignored and whatever stands between words counts
+    as one gap."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
     letter = _is_letter()[codes]
     if not letter.any():
@@ -46,7 +50,14 @@ def profile(text: str | None) -> np.ndarray | None:
     kept = letter.copy()
     kept[1:] |= letter[:-1]
     codes = np.concatenate([[0], np.where(letter, codes, 0)[kept], [0]]).astype(np.int64)
-    triples, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
+    return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
+
+
+def profile(found: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray | None:
+    """Unit vector of a text with these `letter_triples`."""
+    if found is None:
+        return None
+    triples, counts = found
     alphabet, places = np.unique(np.stack([triples >> 42, triples >> 21 & 0x1FFFFF, triples & 0x1FFFFF]),
                                  return_inverse=True)
     vectors = np.stack([_letter_vectors(int(c)) for c in alphabet], axis=1)
@@ -59,6 +70,13 @@ def profile(text: str | None) -> np.ndarray | None:
     return total / max(np.linalg.norm(total), 1e-12)
 
 
+def expected_score(counts: np.ndarray) -> float:
+    """About the cosine with its language that a text can have whose triples
+    occur `counts` times. It is low for short texts and where few triples repeat."""
+    length = counts.sum()
+    return float(np.sqrt(min(1 - length / np.square(counts).sum(), length / (length + USUAL_TRIPLES))))
+
+
 def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang",
                      max_docs_per_language: int = 4000) -> tuple[list[str], np.ndarray]:
     """Languages and their unit prototypes, learnt from `labelled`.
@@ -80,11 +98,12 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for body, label in zip(batch[text], batch[lang]):
-                vector = profile(body)
+                vector = profile(letter_triples(body))
                 if vector is not None:
                     # Whole numbers add up to the same sum in any order.
                     sums[label] = sums.get(label, 0) + np.rint(vector * 1e6).astype(np.int64)
-        yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": list(sums.values())})
 
     sums = (
         chosen.select(text, lang).mapInPandas(bundle, "lang string, vector array<bigint>")
@@ -100,34 +119,41 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
 
 
 def identify(text: Column, names: list[str], prototypes: np.ndarray) -> Column:
-    """Struct of `lang`, the closest prototype's language, and `score`, the
-    cosine to it (0 if negative). A text that is NULL or has no letter, and any
-    text where no language was learnt, is `und` with score 0. Of equally close
+    """Struct of `lang`, the closest prototype's language, `score`, the cosine
+    to it (0 if negative), and `expected`, the `expected_score` of the text. A text that is NULL or has no letter, and any
+    text where no language was learnt, is `und` with both 0. Of equally close
     languages the first by name is taken."""
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, expected double")
     def closest(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for body in texts:
-            vector = profile(body) if names else None
+            triples = letter_triples(body) if names else None
+            vector = profile(triples)
             if vector is None:
-                rows.append((UNKNOWN, 0.0))
+                rows.append((UNKNOWN, 0.0, 0.0))
             else:
                 cosines = prototypes @ vector
                 best = int(cosines.argmax())
-                rows.append((names[best], float(np.clip(cosines[best], 0.0, 1.0))))
-        return pd.DataFrame(rows, columns=["lang", "score"])
+                rows.append((names[best], float(np.clip(cosines[best], 0.0, 1.0)), expected_score(triples[1])))
+        return pd.DataFrame(rows, columns=["lang", "score", "expected"])
 
     return closest(text)
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """The documents whose text resembles one of the languages that the table
-    itself is labelled with, with their columns unchanged."""
-    found = identify(F.col("text"), *learn_prototypes(docs))
+    itself is labelled with, with their columns unchanged. `min_score` is the
+    share of the score expected of a text that its score must reach. If no
+    language is labelled, all documents with letters stay."""
+    names, prototypes = learn_prototypes(docs)
+    if not names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    # Any text's score can be as high as CHANCE.
+    least = F.greatest(min_score * F.col("_found.expected"), F.lit(CHANCE))
     return (
-        docs.withColumn("_found", found)
-        .filter((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= min_score))
+        docs.withColumn("_found", identify(F.col("text"), names, prototypes))
+        .filter((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least))
         .select(*docs.columns)
     )
 
