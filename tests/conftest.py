@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("pos_lines", "shop_txns", "menu_items", "recipe_lines", "ingredients", "price_scenarios")
+TABLES = ("pos_lines", "pos_reexports", "shop_txns", "menu_items", "recipe_lines", "ingredients", "price_scenarios")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -29,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", f"{checkpoints}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -8,12 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillsight.jobs import load, reports
-from tillsight.jobs.load import load_export, merge_reexport, pos_export_load
 from tillsight.operators import drivers, enrichment
 from tillsight.plans.fact_store import upsert_by_key
 from tillsight.sources.notebook_read import infer_types, notebook_frame, read_inferred_csv
-from tillsight.sources.pos_export import LANDING_COLUMNS, is_header_row
+from tillsight.sources.pos_export import is_header_row
 from tillsight.sources.tables import read_table
 
 from test_typing import HEADER, frame, line
@@ -98,30 +96,6 @@ def test_upsert_replaces_by_key_and_keeps_latest_version(spark):
     assert out == [("", 3), ("", 50), ("1", 1), ("2", 21), ("4", 40)]
 
 
-def test_merge_reexport_replaces_corrected_lines(spark, tmp_path):
-    original = frame(spark, [HEADER, line(row_id="1"), line(row_id="2", quantity="1", revenue="4.50")])
-    fact_path = str(tmp_path / "fact")
-    before = load_export(original, fact_path, str(tmp_path / "quarantine"))
-    corrected = frame(spark, [HEADER, line(row_id="2", quantity="2", revenue="9.00")]).withColumn(
-        "seq", F.lit(1))
-    merged = merge_reexport(corrected, fact_path, sequence="seq")
-    rows = {r.row_id: r for r in merged.collect()}
-    assert set(rows) == {"1", "2"}
-    assert spark.table("v_exec_category_summary").count() == 1
-    assert {r.quantity for r in before.collect()} == {Decimal("1.0000")}, "an open table changed under its reader"
-    assert rows["2"].quantity == Decimal("2.0000") and rows["2"].revenue == Decimal("9.0000")
-    assert merged.columns == [c for c in LANDING_COLUMNS if c != "created_at"]
-
-
-def test_reports_see_a_merged_correction(spark, tmp_path):
-    frame(spark, [HEADER, line(row_id="1", revenue="4.50")]).write.parquet(str(tmp_path / "pos_lines.parquet"))
-    shop = str(tmp_path)
-    pos_export_load(spark, shop)
-    assert reports.category_summary(spark, shop).first()["revenue"] == 4.5
-    merge_reexport(frame(spark, [HEADER, line(row_id="1", revenue="9.00")]), load.fact_path(spark, shop))
-    assert reports.category_summary(spark, shop).first()["revenue"] == 9.0
-
-
 def test_inferred_csv_keeps_doubled_quotes_in_one_field(spark, tmp_path):
-    (tmp_path / "names.csv").write_text('id,name\n1,"Zoe ""Z"", barista"\n')
-    assert read_inferred_csv(spark, str(tmp_path / "names.csv")).first()["name"] == 'Zoe "Z", barista'
+    (tmp_path / "names.csv").write_text('id,name\n1,"Zoe ""Z"",\nbarista"\n')
+    assert read_inferred_csv(spark, str(tmp_path / "names.csv")).collect() == [(1, 'Zoe "Z",\nbarista')]

@@ -3,31 +3,18 @@
 Each job takes a Spark session and the folder holding the shop's tables, types
 the landed till export (`pos_lines`) into the sales fact as one lazy plan, and
 returns the report as a DataFrame. The typed fact is stored once per version
-of the export's files and shared by all reports (see `sales`).
+of the export's files and shared by all reports (see `load.sales`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillsight.jobs.load import fact_path
-from tillsight.operators import breakdowns, drivers, quality, scenarios, segments, statistics
-from tillsight.sources.pos_export import sales_fact
-from tillsight.plans.fact_store import current_table, replace_table
+from tillsight.jobs.load import sales
+from tillsight.operators import (
+    baskets, breakdowns, cube, demand, drivers, quality, scenarios, segments, statistics,
+)
 from tillsight.sources.tables import read_table
 
 
-def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed sales fact of the landed export in `tables_dir`: what
-    `load.pos_export_load` and later merges have stored, or else typed and
-    stored now."""
-    path = fact_path(spark, tables_dir)
-    stored = current_table(spark, path)
-    if stored is None:
-        stored = replace_table(sales_fact(read_table(spark, tables_dir, "pos_lines")), path)
-    return stored
-
-
 def core_kpis(spark, tables_dir):
     return breakdowns.core_kpis(sales(spark, tables_dir))
 
@@ -232,3 +219,27 @@ def menu_basket_totals(spark, tables_dir):
 
 def sku_cost_rank(spark, tables_dir):
     return scenarios.sku_cost_rank(scenarios.menu_basket(sales(spark, tables_dir)))
+
+
+def dashboard_cube(spark, tables_dir):
+    return cube.dashboard_cube(sales(spark, tables_dir))
+
+
+def basket_affinity(spark, tables_dir):
+    return baskets.basket_affinity(sales(spark, tables_dir))
+
+
+def customer_value(spark, tables_dir):
+    return baskets.customer_value(sales(spark, tables_dir))
+
+
+def price_elasticity(spark, tables_dir):
+    return demand.price_elasticity(sales(spark, tables_dir))
+
+
+def driver_correlation(spark, tables_dir):
+    return demand.driver_correlation(sales(spark, tables_dir))
+
+
+def weekly_profit_bridge(spark, tables_dir):
+    return demand.weekly_profit_bridge(sales(spark, tables_dir))

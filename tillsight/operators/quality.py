@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.measures import rounded
+from tillsight.operators.enrichment import shift_of
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """Rows and columns of a table."""
@@ -75,6 +80,52 @@ def conflicting_row_ids(sales: DataFrame) -> DataFrame:
     )
 
 
+# What a money value and a margin may be off by, from rounding at the till.
+MONEY_TOLERANCE, MARGIN_TOLERANCE = "0.01", "0.0001"
+
+
+def _derived_rules() -> dict[str, tuple[Column, Column]]:
+    """Per supplied column: whether a line can be checked, and whether its value
+    disagrees with the line's own other values. Ratios are compared as products,
+    which are exact."""
+    quantity, price, revenue, unit_cost, cost, contribution, margin = map(F.col, (
+        "quantity", "item_price", "revenue", "unit_cost", "total_cost", "contribution", "margin_pct"))
+    money, share = (F.lit(t).cast("decimal(4,4)") for t in (MONEY_TOLERANCE, MARGIN_TOLERANCE))
+    weekday, shift = F.date_format("order_date", "EEEE"), shift_of(F.col("order_hour"))
+    filled = lambda *names: reduce(Column.__and__, [F.col(n).isNotNull() for n in names])
+    return {
+        "revenue": (filled("revenue", "quantity", "item_price"), F.abs(revenue - quantity * price) > money),
+        "total_cost": (filled("total_cost", "quantity", "unit_cost"), F.abs(cost - quantity * unit_cost) > money),
+        "contribution": (filled("contribution", "revenue", "total_cost"), F.abs(contribution - (revenue - cost)) > money),
+        "margin_pct": (filled("margin_pct", "contribution", "revenue") & (revenue != 0),
+                       F.abs(margin * revenue - contribution) > share * F.abs(revenue)),
+        "day_of_week": (filled("day_of_week", "order_date"), F.col("day_of_week") != weekday),
+        "shift_bucket": (filled("shift_bucket", "order_hour"), F.col("shift_bucket") != shift),
+    }
+
+
+def derived_value_audit(sales: DataFrame) -> DataFrame:
+    """One row per supplied column that follows from others: lines checked, lines
+    that disagree, and the revenue of these."""
+    rules = _derived_rules()
+    found = sales.agg(*[
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count_if(check).alias("lines_checked"),
+            F.count_if(check & wrong).alias("lines_failed"),
+            rounded(F.coalesce(F.sum(F.when(check & wrong, F.col("revenue"))), F.lit(0))).alias("revenue_affected"),
+        ).alias(rule)
+        for rule, (check, wrong) in rules.items()
+    ])
+    return found.select(F.inline(F.array(*map(F.col, rules))))
+
+
+def lines_breaking_rules(sales: DataFrame) -> DataFrame:
+    """The lines behind `derived_value_audit`: one row per line and rule it breaks."""
+    broken = F.array(*[F.when(check & wrong, F.lit(rule)) for rule, (check, wrong) in _derived_rules().items()])
+    return sales.select(F.explode(F.array_compact(broken)).alias("rule"), *sales.columns)
+
+
 def lines_per_order(sales: DataFrame) -> DataFrame:
     return (
         sales.groupBy("order_id")

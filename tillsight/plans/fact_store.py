@@ -4,102 +4,147 @@ Tables are Parquet folders on shared storage, one per version. A full refresh
 adds a version and reads go to the latest, so rerunning a load adds no duplicates. The stored fact is
 what reports should read at scale: it is typed once, and every report then
 reads only the columns it needs (column pruning at the Parquet scan).
+
+A table can also have names in the session catalog. Such a name is a lasting
+view of the latest version: storing a version moves it, in one step, so other
+sessions read whole versions only and never need to be told of a reload.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import breakdowns, segments
-
-
-def replace_catalog_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Full refresh of a catalog table `namespace.name`, creating the
-    namespace when needed; returns the stored table."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    df.write.mode("overwrite").saveAsTable(f"`{namespace}`.`{name}`")
-    return spark.table(f"`{namespace}`.`{name}`")
+from tillsight.plans.view_statements import EXECUTIVE_VIEWS, TYPED_VIEW
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, source: str = "") -> DataFrame:
     """Writes `df` as the new current version of the table at `path` and
     returns it. Every version has its own folder, so what was read from an
     earlier one stays readable. A version counts once it is complete and listed,
-    so a write that fails changes nothing."""
+    so a write that fails changes nothing. `source` may tell what the version
+    was made from. Catalog names of the table move to the new version."""
     spark, version = df.sparkSession, f"{path}/data/{time.time_ns():020d}"
     df.write.parquet(version)
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
+    spark.range(1).select(F.lit(version).alias("version"), F.lit(source).alias("source")).write.mode(
+        "append").parquet(f"{path}/versions")
+    for name in _catalog_names(spark, path):
+        _point(spark, name, version)
     return spark.read.parquet(version)
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest version of the table at `path`, or None."""
+def current_table(spark: SparkSession, path: str, source: str | None = None) -> DataFrame | None:
+    """The latest version of the table at `path`, or None. With `source`, only
+    if that version was made from it."""
+    latest = _latest(spark, path)
+    if latest is None or source not in (None, latest["source"]):
+        return None
+    return spark.read.parquet(latest["version"])
+
+
+def table_source(spark: SparkSession, path: str) -> str | None:
+    """What the latest version of the table at `path` was made from."""
+    latest = _latest(spark, path)
+    return latest and latest["source"]
+
+
+def _latest(spark: SparkSession, path: str):
     try:
-        versions = spark.read.schema("version string").parquet(f"{path}/versions")
+        versions = spark.read.schema("version string, source string").parquet(f"{path}/versions")
     except AnalysisException:
         return None
-    latest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(latest) if latest else None
+    return versions.agg(F.max(F.struct("version", "source")).alias("v")).first()["v"]
 
 
-# The executive report views published over the typed fact.
-EXECUTIVE_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "v_exec_profit_concentration": segments.profit_concentration,
-    "v_exec_item_strategy_matrix": segments.item_strategy_matrix,
-    "v_exec_profit_by_hour": breakdowns.profit_by_hour,
-    "v_exec_category_investment_map": breakdowns.category_investment_map,
-    "v_exec_size_strategy": breakdowns.size_strategy,
-    "v_exec_category_summary": breakdowns.category_summary,
-}
+def _catalog_names(spark: SparkSession, path: str) -> list[str]:
+    """The names given to the table that still lead to it in this catalog."""
+    try:
+        names = spark.read.schema("name string").parquet(f"{path}/names").distinct().collect()
+    except AnalysisException:
+        return []
+    return [n for (n,) in names if spark.catalog.tableExists(n)
+            and f"`{path}/data/" in spark.sql(f"SHOW CREATE TABLE {n}").first()[0]]
 
 
-def publish_views(sales: DataFrame, typed_view: str = "v_sales_typed") -> list[str]:
-    """Registers the typed fact and the six executive reports as session views.
-    Views are lazy: each read recomputes the report from the fact."""
-    sales.createOrReplaceTempView(typed_view)
-    for name, report in EXECUTIVE_VIEWS.items():
-        report(sales).createOrReplaceTempView(name)
-    return [typed_view, *EXECUTIVE_VIEWS]
+def _point(spark: SparkSession, name: str, version: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{version}`")
 
 
-def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str = "row_id",
-                  sequence: str | None = None) -> DataFrame:
+def name_table(spark: SparkSession, path: str, namespace: str, name: str) -> str:
+    """Gives the stored table at `path` the name `namespace.name` in the
+    catalog. Every session that shares the catalog reads its latest version by
+    that name, also after later loads and merges, until the name is given to
+    another table."""
+    latest = _latest(spark, path)
+    if latest is None:
+        raise ValueError(f"no table is stored at {path}")
+    full = f"`{namespace}`.`{name}`"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    if full not in _catalog_names(spark, path):
+        spark.range(1).select(F.lit(full).alias("name")).write.mode("append").parquet(f"{path}/names")
+    _point(spark, full, latest["version"])
+    return full
+
+
+def publish_views(spark: SparkSession, path: str, namespace: str) -> list[str]:
+    """Publishes the fact stored at `path` as `v_sales_typed`, and the six
+    executive reports over it, as lasting views in `namespace`. Each read
+    computes the report from the fact's latest version."""
+    fact = name_table(spark, path, namespace, TYPED_VIEW)
+    for name, statement in EXECUTIVE_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {statement.format(sales=fact)}")
+    return [TYPED_VIEW, *EXECUTIVE_VIEWS]
+
+
+def view_contents(spark: SparkSession, namespace: str) -> DataFrame:
+    """What each published view holds: its columns, its rows and its total
+    profit, to tell at a glance whether they agree."""
+    rows = []
+    for name in (TYPED_VIEW, *EXECUTIVE_VIEWS):
+        view = spark.table(f"`{namespace}`.`{name}`")
+        profit = "contribution" if name == TYPED_VIEW else "profit"
+        rows.append(view.agg(
+            F.lit(name).alias("view_name"),
+            F.lit(len(view.columns)).cast("int").alias("column_count"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.round(F.sum(F.col(profit).cast("decimal(24,4)")), 2).cast("double").alias("profit"),
+        ))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str, sequence: str) -> DataFrame:
     """Merge: every stored row whose key appears in `incoming` is replaced by
-    the incoming rows with that key; other stored rows are kept as they are.
+    the incoming row of that key with the largest `sequence`, or that row is
+    added if no stored row has the key; other stored rows are kept as they are.
 
-    If `sequence` names an ordering column of `incoming`, only the incoming
-    rows with the key's latest sequence value are kept (the newest version of
-    a line); the column is not part of the result. Rows with a NULL key
-    cannot be matched and are simply added. One shuffle on the key.
+    Rows with a NULL key match nothing: the stored ones stay and the incoming
+    ones are all added. They bypass the shuffle, in which they would share one
+    partition. The newest version per key is found by an aggregate that
+    combines before its shuffle on the key, which the join then reuses.
     """
-    unmatched = incoming.filter(F.col(key).isNull()).select(*stored.columns)
-    incoming = incoming.filter(F.col(key).isNotNull())
-    if sequence is not None:
-        latest = incoming.groupBy(key).agg(F.max(sequence).alias("_latest"))
-        incoming = (
-            incoming.join(latest, key, "inner")
-            .filter(F.col(sequence) == F.col("_latest"))
-            .drop("_latest", sequence)
-        )
-    replaced = incoming.select(key).distinct()
-    keyed = stored.filter(F.col(key).isNotNull()).join(replaced, key, "left_anti")
-    # NULL keys never match; they bypass the join instead of hashing to one partition.
-    unkeyed = stored.filter(F.col(key).isNull())
-    return keyed.unionByName(unkeyed).unionByName(incoming.select(*stored.columns)).unionByName(unmatched)
-
-
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of the files under `path`: an order-independent hash of each
+    columns = stored.columns
+    newest = (
+        incoming.filter(F.col(key).isNotNull())
+        .groupBy(key).agg(F.max_by(F.struct(*columns), F.col(sequence)).alias("_row"))
+    )
+    return (
+        stored.filter(F.col(key).isNotNull()).join(newest, key, "left_anti")
+        .unionByName(newest.select("_row.*"))
+        .unionByName(stored.filter(F.col(key).isNull()))
+        .unionByName(incoming.filter(F.col(key).isNull()).select(*columns))
+    )
+
+
+def source_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Identity of the files under `paths`: an order-independent hash of each
     file's path, size and modification time, plus the file count. Computed by
     a Spark job over the file listing, one row per file."""
     files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
         .select("path", "length", "modificationTime")
     )
     row = files.agg(

@@ -29,7 +29,7 @@ FLOAT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 def read_inferred_csv(spark: SparkSession, path: str, na_tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
     """CSV with a header row: all columns read as text, tokens to NULL, then
     types inferred as in `infer_types`."""
-    text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    text = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True, lineSep="\n").csv(path)
     return infer_types(text, na_tokens)
 
 

@@ -45,21 +45,36 @@ FACT_COLUMNS = tuple(c for c in LANDING_COLUMNS if c != "created_at")
 TYPED_COLUMNS = ("order_date", "order_hour") + MONEY_COLUMNS + ("margin_pct",)
 
 
-def read_raw_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Lands CSV exports as 21 text columns, by position, with no inference."""
-    return (
-        spark.read.schema(LANDING_SCHEMA)
-        .option("header", header)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+def read_raw_csv(spark: SparkSession, path: str, header: bool = False, line_end: str = "\n") -> DataFrame:
+    """Lands CSV exports as 21 text columns, by position, with no inference.
+
+    Fields come back as they were written, with their commas, doubled quotes,
+    line breaks and white space; an empty field is NULL. As a field may hold
+    line breaks, Spark reads each file in one task: exports should come as many
+    files. Lines end with a line feed, or with `line_end`.
+    """
+    return spark.read.schema(LANDING_SCHEMA).options(
+        header=header, escape='"', multiLine=True, lineSep=line_end).csv(path)
+
+
+def write_csv_exports(rows: DataFrame, path: str, header: bool = False) -> None:
+    """Writes rows of text as CSV files in a new folder, in the form that
+    `read_raw_csv` reads. NULL and empty text both become an empty field. With
+    `header`, every file starts with the column names."""
+    rows.write.options(
+        header=header,
+        escape='"', nullValue="", emptyValue="", lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def landed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Selects the 21 export columns from an already landed table, as text
-    (plus any columns named in `keep`)."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in LANDING_COLUMNS], *keep)
+    """The 21 export columns of an already landed table, as text. They are
+    taken by position, whatever their names; only the columns named in `keep`
+    don't count, and are carried along."""
+    numbered = df.toDF(*[c if c in keep else f"_{i}" for i, c in enumerate(df.columns)])
+    fields = [c for c in numbered.columns if c not in keep][:len(LANDING_COLUMNS)]
+    return numbered.select(
+        *[F.col(f).cast("string").alias(c) for f, c in zip(fields, LANDING_COLUMNS, strict=True)], *keep)
 
 
 def is_header_row() -> Column:
@@ -97,6 +112,11 @@ def _field_ok() -> dict[str, Column]:
     return ok
 
 
+def parsed_field(name: str) -> Column:
+    """The typed value of one field of a landed line, NULL if it doesn't parse."""
+    return _parsed()[name]
+
+
 def line_types_cleanly() -> Column:
     ok = _field_ok()
     cond = None
@@ -119,8 +139,9 @@ def typed_sales(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def untypable_fields(rows: DataFrame) -> DataFrame:
-    """One row per (line, field) whose non-NULL text does not parse."""
+def untypable_fields(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (line, field) whose non-NULL text does not parse, with the
+    columns named in `keep`."""
     ok = _field_ok()
     failures = F.array(*[
         F.when(~ok[c], F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
@@ -128,8 +149,8 @@ def untypable_fields(rows: DataFrame) -> DataFrame:
     ])
     return (
         rows.filter(~line_types_cleanly())
-        .select("row_id", F.inline(F.filter(failures, lambda x: x.isNotNull())))
-        .select("row_id", "column_name", "value")
+        .select("row_id", *keep, F.inline(F.filter(failures, lambda x: x.isNotNull())))
+        .select("row_id", "column_name", "value", *keep)
     )
 
 

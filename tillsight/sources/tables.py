@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads `<tables_dir>/<name>.parquet` (a file or a folder of parts)."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +44,13 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tillsight", *parts])
 
 
+def shop_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the table `name` made from the shop's tables in `tables_dir` is
+    kept: the same place on every run, and another one for every shop."""
+    shop = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return store_path(spark, name, shop)
+
+
 def fresh_store_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared store, one per job run."""
     return store_path(spark, *parts, uuid.uuid4().hex)
