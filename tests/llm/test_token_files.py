@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillsight.llm.token_files import (
-    BLOCK, ByteLevelIds, TokenFile, pack_blocks, read_token_file, read_token_files, unpack_blocks, write_token_files,
+    BLOCK, TokenFile, byte_level_encoding, pack_blocks, read_token_file, read_token_files, unpack_blocks, write_token_files,
 )
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -38,13 +38,15 @@ def test_outliers_do_not_widen_a_block():
     assert len(pack_blocks(usual)[0]) == 8 + BLOCK * 6 // 8 + 6
 
 
-def test_words_give_the_ids_of_whole_texts():
+def test_ids_are_those_of_the_tokenizers_library():
     rng = random.Random(4)
     parts = ["word", "Don't", "it's", "x=1;", "42", "é", "語彙", "\U0001f600", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000",
              "\x1f", "\u200b", "\u2003", "\u2028", "'s", "\u2026", "\u0130", "a\u0301", "<", "|", "\x00"]
     texts = ["", " ", "\n ", " \n", "  a", "a  "] + ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(40))) for _ in range(3000)]
-    ids = ByteLevelIds(VOCABULARY)
-    assert [np.frombuffer(i, "<u4").tolist() for i in ids.of(texts)] == own_ids(texts)
+    texts += ["<|endoftext|>", "a<|endoftext|> b", " " * 100_000, "x" * 20_000, "\n" * 5000 + "x"]
+    texts += ["".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in range(start, start + 64)) for start in range(0, 0x3000, 64)]
+    encoding = byte_level_encoding(VOCABULARY)
+    assert [encoding.encode(t, allowed_special="all") for t in texts] == own_ids(texts)
 
 
 def test_a_file_gives_back_documents_of_any_length(tmp_path):

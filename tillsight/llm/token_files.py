@@ -17,7 +17,6 @@ All numbers are little-endian.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,62 +37,27 @@ FITTING = 98  # percentage of a block's distances that fit its width
 FILE_TOKENS = 1 << 25  # a file is closed at the first document that ends beyond this
 NO_ID = np.iinfo(np.int64).min  # stands for a document id that is NULL
 
-# White space as the vocabulary's splitting rule knows it.
-SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-MAX_CACHED = 300_000  # words, about 60 MB
-
-
-class ByteLevelIds:
-    """Token ids (32-bit bytes) by a byte-level BPE vocabulary.
-
-    Tokens never cross from a word to the space before the next, so texts are
-    split there and every word is looked up once. New words are tokenised
-    together, parted by line breaks, which are tokens of their own.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        (self._line_break,) = self._encode("\n")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, new: set[str]) -> None:
-        words = [w for w in new if not w.isspace()]
-        for i in range(0, len(words), 2000):
-            some = words[i : i + 2000]
-            ids = self._encode("\n".join(some))
-            ends = np.flatnonzero(np.append(ids, self._line_break) == self._line_break)
-            packed, bounds = ids.tobytes(), (4 * ends).tolist()
-            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *(b + 4 for b in bounds)], bounds)), strict=True))
-        self.known.update((w, self._encode(w).tobytes()) for w in new.difference(words))
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text; a few million characters are split at a time."""
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and size < 2_000_000:
-                size += len(texts[end])
-                end += 1
-            words = [WORD.findall(t) for t in texts[start:end]]
-            if len(self.known) > MAX_CACHED:
-                self.known.clear()
-            if new := set().union(*words).difference(self.known):
-                self._learn(new)
-            for ws in words:
-                yield b"".join(map(self.known.__getitem__, ws))
-            start = end
+# How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes that such a vocabulary writes as the character of the same number. The
+# others follow from 256 on.
+VISIBLE = (*range(33, 127), *range(161, 173), *range(174, 256))
 
 
 @lru_cache(maxsize=1)
-def _byte_level_ids(path: str) -> ByteLevelIds:
-    return ByteLevelIds(path)
+def byte_level_encoding(path: str):
+    """The encoder of a byte-level BPE vocabulary in the tokenizers library's JSON
+    format. The merges run in tiktoken, which needs a fifth of the time for the
+    same ids."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    others = (b for b in range(256) if b not in VISIBLE)
+    byte_of = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in tokenizer.get_vocab().items() if t not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
@@ -220,19 +184,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, words, files, file = TaskContext.get(), _byte_level_ids(tokenizer), [], None
+        task, encoding, files, file = TaskContext.get(), byte_level_encoding(tokenizer), [], None
         for batch in batches:
-            for document, ids in zip(batch["doc_id"], words.of(batch["text"].tolist())):
+            for document, text in zip(batch["doc_id"], batch["text"]):
                 if file is None:
                     file = TokenFile(f"{folder}/{task.partitionId():06d}-{len(files):06d}.ids", task.taskAttemptId())
                     files.append(file)
-                file.add(document, ids + end)
+                ids = np.array(encoding.encode(text, allowed_special="all"), "<u4")
+                file.add(document, ids.tobytes() + end)
                 if file.tokens >= FILE_TOKENS:
                     file.close()
                     file = None
         if file:
             file.close()
-        words.known.clear()
         yield pd.DataFrame({
             "file": [os.path.basename(f.path) for f in files], "documents": [len(f.documents) for f in files],
             "tokens": [f.tokens for f in files]})
@@ -261,7 +225,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"]).astype({"doc_id": "Int64"})
 
-    return files.select("file", "start").repartition("file").mapInPandas(read, "doc_id long, start long, ids binary")
+    each = files.select("file", "start").repartitionByRange(max(1, files.count()), "file")
+    return each.mapInPandas(read, "doc_id long, start long, ids binary")
 
 
 def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
