@@ -6,6 +6,7 @@ import os
 import pydoc
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -82,7 +83,7 @@ def test_odd_texts_keep_their_rows(spark, odd):
 
 def test_pieces_decode_to_the_text_and_score_best():
     pieces = sentencepiece.Pieces(tokenizer("piece_bpe_32k.model"))
-    ids = pieces.encode(ODD)
+    ids = list(pieces.encode(ODD))
     assert [pieces.decode(i) for i in ids] == [t or "" for t in ODD]
     score = dict(zip(pieces.ids.tolist(), pieces.scores.tolist()))
     names = {pieces.text[i].decode(): s for i, s in score.items()}
@@ -95,6 +96,31 @@ def test_pieces_decode_to_the_text_and_score_best():
         assert sum(score[i] for i in found.tolist()) == pytest.approx(best(word))
 
 
+def test_pieces_of_whole_tables(spark, odd):
+    rows = sentencepiece.encode_texts(odd, tokenizer("piece_bpe_32k.model")).collect()
+    assert len(rows) == odd.count() and all(r.decoded == r.text for r in rows)
+    assert sentencepiece.encode_texts(odd.limit(0), tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def test_every_document_has_the_ids_of_the_tokenizer(spark, tables_dir):
+    from tokenizers import Tokenizer
+
+    usual = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    words = ["ANKARALI\u0130,", "\u0130stanbul.", "\u0130", "\u0130!?", "\u039f\u0394\u039f\u03a3,", "word,,", "Stra\u00dfe;", "e\u0301.", "1st,", "\ufb01."]
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text").union(
+        spark.createDataFrame([(-i, f"{w} next {w}") for i, w in enumerate(words, 1)], "doc_id long, text string"))
+    found = {}
+    for r in packing.pack_documents(docs, tokenizer("word_bpe_49k.json")).collect():
+        found[r.doc_id, r.piece] = r.start, r.length, r.ids_crc32
+    expected = {}
+    for r in docs.collect():
+        ids = np.array(usual.encode(r.text or "", add_special_tokens=False).ids + [0], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            part = ids[start : start + 2048]
+            expected[r.doc_id, piece] = start, len(part), zlib.crc32(part.tobytes())
+    assert found == expected
+
+
 def test_packing_holds_every_token_once(spark, odd):
     from tokenizers import Tokenizer
 

@@ -10,14 +10,18 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillsight.llm.token_files import (
-    BLOCK, TokenFile, byte_level_encoding, pack_blocks, read_token_file, read_token_files, unpack_blocks, write_token_files,
+    BLOCK, TokenFile, pack_blocks, read_token_file, read_token_files, unpack_blocks, write_token_files,
 )
+from tillsight.llm.vocabularies import byte_level_encoder, word_level_encoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def own_ids(texts):
-    tokenizer = Tokenizer.from_file(VOCABULARY)
+WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def own_ids(texts, vocabulary=VOCABULARY):
+    tokenizer = Tokenizer.from_file(vocabulary)
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -38,15 +42,16 @@ def test_outliers_do_not_widen_a_block():
     assert len(pack_blocks(usual)[0]) == 8 + BLOCK * 6 // 8 + 6
 
 
-def test_ids_are_those_of_the_tokenizers_library():
+@pytest.mark.parametrize("encoder, vocabulary", [(byte_level_encoder, VOCABULARY), (word_level_encoder, WORDS)])
+def test_ids_are_those_of_the_tokenizers_library(encoder, vocabulary):
     rng = random.Random(4)
     parts = ["word", "Don't", "it's", "x=1;", "42", "é", "語彙", "\U0001f600", " ", "  ", "   ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000",
              "\x1f", "\u200b", "\u2003", "\u2028", "'s", "\u2026", "\u0130", "a\u0301", "<", "|", "\x00"]
     texts = ["", " ", "\n ", " \n", "  a", "a  "] + ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(40))) for _ in range(3000)]
     texts += ["<|endoftext|>", "a<|endoftext|> b", " " * 100_000, "x" * 20_000, "\n" * 5000 + "x"]
-    texts += ["".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in range(start, start + 64)) for start in range(0, 0x3000, 64)]
-    encoding = byte_level_encoding(VOCABULARY)
-    assert [encoding.encode(t, allowed_special="all") for t in texts] == own_ids(texts)
+    texts += ["".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in range(start, start + 64)) for start in (*range(0, 0x3400, 64), *range(0x4e00, 0xd800, 1024))]
+    texts += ["\u039f\u0394\u039f\u03a3 \u03a3, \u03a3a", "ANKARALI\u0307, \u0130!?", "don'T we'LL", "I\u0307\u0307s"]
+    assert list(map(encoder(vocabulary), texts)) == own_ids(texts, vocabulary)
 
 
 def test_a_file_gives_back_documents_of_any_length(tmp_path):

@@ -66,6 +66,7 @@ def ngram_counts(texts: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 total[(ngrams(text, words) % np.uint64(COUNTERS)).astype(np.int64)] += 1
+        _HASHES.clear()  # the worker process may serve other work next
         yield pd.DataFrame({"part": range(PARTS), "counts": [p.tobytes() for p in np.split(total, PARTS)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,6 +187,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 rows.append((len(grams), same, grams[order[:first]].view(np.int64), size,
                              *[fragment_sizes(grams, s, percent) for s in (size, size + 1)]))
             yield batch[["id", "text_id"]].join(pd.DataFrame(rows, columns=names))
+        _HASHES.clear()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     sets = stored(texts.mapInPandas(

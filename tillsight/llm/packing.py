@@ -10,8 +10,7 @@ epochs every island's best packing moves on to the next island.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -19,73 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.storage import stored
+from tillsight.llm.vocabularies import word_level_encoder
 from tillsight.sources.tables import read_table
 
 CAPACITY = 2048
-MARKS = ".,;:!?"
 END = b"\0\0\0\0"  # token 0 ends every document
-_MAX_CACHED = 400_000  # words, about 80 MB
-
-
-class WordIds:
-    """Token ids of words as little-endian 32-bit bytes. White space always
-    parts tokens, so a text's ids are those of its words in turn."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word made of letters. They are encoded as one text, in
-        which the last token of every word is marked as such."""
-        ids = self._encode(" ".join(words))
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return (self._encode(w).tobytes() for w in words)
-        packed, bounds = ids.tobytes(), (4 * ends).tolist()
-        return (packed[a:b] for a, b in zip([0, *bounds], bounds))
-
-    def learn(self, words: set[str]) -> None:
-        """Adds the ids of `words`. Marks behind letters are tokens of their
-        own, and case doesn't count, so few distinct stems are looked up."""
-        parts = {}
-        for word in words:
-            stem = word.rstrip(MARKS)
-            if stem.isalpha():
-                # Lower case of these two depends on what stands around them.
-                marks = word[len(stem):]
-                parts[word] = stem if "\u03a3" in stem or "\u0130" in stem else stem.lower(), marks
-            else:
-                parts[word] = word, ""
-        missing = {p for pair in parts.values() for p in pair}.difference(self._stems)
-        letters = list(filter(str.isalpha, missing))
-        self._stems.update(zip(letters, self._encode_words(letters)))
-        self._stems.update((p, self._encode(p).tobytes()) for p in missing.difference(letters))
-        self.known.update((w, self._stems[stem] + self._stems[marks]) for w, (stem, marks) in parts.items())
-
-    def of(self, text: str) -> bytes:
-        for cache in (self.known, self._stems):
-            if len(cache) > _MAX_CACHED:
-                cache.clear()
-        words = text.replace("\n", " ").split(" ")
-        if unknown := set(words).difference(self.known):
-            self.learn(unknown)
-        return b"".join(map(self.known.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(path)
 
 
 def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Column:
@@ -95,10 +32,10 @@ def token_pieces(text: Column, tokenizer: str, capacity: int = CAPACITY) -> Colu
 
     @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids:binary>>")
     def cut(texts: pd.Series) -> pd.Series:
-        words = _word_ids(tokenizer)
+        encode = word_level_encoder(tokenizer)
 
         def pieces(text: str | None) -> list[dict]:
-            ids = words.of(text or "") + END
+            ids = np.array(encode(text or ""), "<u4").tobytes() + END
             return [
                 {"piece": i, "start": at // 4, "length": len(part) // 4, "ids": part}
                 for i, at in enumerate(range(0, len(ids), 4 * capacity))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.slices import slices
 from tillsight.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MAX_CACHED = 400_000
+_MAX_CACHED = 400_000  # words, about 80 MB
+_SHORT = 32  # characters of words that are worth remembering
 ZIPF = 100.0
 _CELLS = 1 << 20  # substrings looked up at a time
 _FIRST_BITS, _REST_BITS = 20, np.uint64(44)
@@ -106,8 +109,12 @@ class Pieces:
             end = start
         return np.array(found[::-1], np.int32).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text's pieces; NULL and empty texts have none."""
+        for some in slices(texts):
+            yield from self._encode(some)
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > _MAX_CACHED:
             self.known.clear()
@@ -119,7 +126,11 @@ class Pieces:
             step = max(1, _CELLS // (length * self.longest))
             for i in range(0, len(alike), step):
                 self.known.update(zip(alike[i : i + step], self.search(alike[i : i + step])))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
+        for word in missing:
+            if len(word) > _SHORT:
+                del self.known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that `ids` stand for, without the space put before it."""
@@ -145,11 +156,8 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     @F.pandas_udf("ids array<int>, decoded string")
     def both(texts: pd.Series) -> pd.DataFrame:
         pieces = load_pieces(model)
-        ids = pieces.encode(texts.tolist())
-        return pd.DataFrame({
-            "ids": [None if t is None else i for t, i in zip(texts, ids)],
-            "decoded": [None if t is None else pieces.decode(i) for t, i in zip(texts, ids)],
-        })
+        ids = [None if t is None else i for t, i in zip(texts, pieces.encode(texts.tolist()))]
+        return pd.DataFrame({"ids": ids, "decoded": [None if i is None else pieces.decode(i) for i in ids]})
 
     return docs.drop("ids", "decoded").withColumn("_both", both(F.col(text))).select(
         *[c for c in docs.columns if c not in ("ids", "decoded")], "_both.ids", "_both.decoded")

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.storage import stored
+from tillsight.llm.vocabularies import byte_level_encoder
 from tillsight.sources.tables import fresh_store_path, read_table
 
 BLOCK = 1024
@@ -37,28 +37,6 @@ FITTING = 98  # percentage of a block's distances that fit its width
 FILE_TOKENS = 1 << 25  # a file is closed at the first document that ends beyond this
 NO_ID = np.iinfo(np.int64).min  # stands for a document id that is NULL
 
-# How byte-level vocabularies split a text before they merge bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes that such a vocabulary writes as the character of the same number. The
-# others follow from 256 on.
-VISIBLE = (*range(33, 127), *range(161, 173), *range(174, 256))
-
-
-@lru_cache(maxsize=1)
-def byte_level_encoding(path: str):
-    """The encoder of a byte-level BPE vocabulary in the tokenizers library's JSON
-    format. The merges run in tiktoken, which needs a fifth of the time for the
-    same ids."""
-    import tiktoken
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    others = (b for b in range(256) if b not in VISIBLE)
-    byte_of = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in tokenizer.get_vocab().items() if t not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
 
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
     """Blocks of `ids`, the last one filled up with its own last id."""
@@ -184,13 +162,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, encoding, files, file = TaskContext.get(), byte_level_encoding(tokenizer), [], None
+        task, encode, files, file = TaskContext.get(), byte_level_encoder(tokenizer), [], None
         for batch in batches:
             for document, text in zip(batch["doc_id"], batch["text"]):
                 if file is None:
                     file = TokenFile(f"{folder}/{task.partitionId():06d}-{len(files):06d}.ids", task.taskAttemptId())
                     files.append(file)
-                ids = np.array(encoding.encode(text, allowed_special="all"), "<u4")
+                ids = np.array(encode(text), "<u4")
                 file.add(document, ids.tobytes() + end)
                 if file.tokens >= FILE_TOKENS:
                     file.close()
