@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillsight.operators.enrichment import recipe_unit_cost
-from tillsight.jobs import sql_statements
+from tillsight.jobs import sql_statements, streams
+from tillsight.sources.tables import shop_path
 from tillsight.streaming.feed import (
     FEED_SCHEMA, FeedSink, daily_drivers_live, hourly_sales, ingested_lines, read_feed_stream, run_feed,
 )
@@ -185,3 +186,32 @@ def test_lines_without_sale_time_are_deduplicated_across_batches(spark, tmp_path
     assert sorted(r.txn_line_id for r in ingested_lines(spark, sink.lines_path).collect()) == [8, 9]
     days = daily_drivers_live(spark, sink.daily_path).collect()
     assert [(r.order_date, r.orders, r.items_sold, r.revenue) for r in days] == [(None, 1, 2.0, 6.5)]
+
+
+def test_a_second_run_takes_only_new_files(spark, tmp_path):
+    noon = dt.datetime(2024, 2, 12, 12, 0)
+
+    def land(name, *lines):
+        spark.createDataFrame(
+            [(i, "S1", noon, noon + dt.timedelta(minutes=late), None, "in", "i1", Decimal(1)) for i, late in lines],
+            FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name))
+
+    for name, schema in (("menu_items", "item_id string, sku string, item_name string, item_cat string, item_size string, item_price decimal(18,4)"),
+                         ("recipe_lines", "sku string, ing_id bigint, amount decimal(18,4)"),
+                         ("ingredients", "ing_id bigint, pack_amount decimal(18,4), pack_price decimal(18,4)")):
+        rows = [("i1", "A", "Latte", "Hot Drinks", "Medium", Decimal(4))] if name == "menu_items" else []
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    shop = str(tmp_path)
+    land("shop_txns_0.parquet")
+    assert streams.txn_stream_ingest(spark, shop).count() == 0
+    assert streams.txn_stream_hourly_sales(spark, shop).count() == streams.txn_stream_daily_drivers(spark, shop).count() == 0
+    land("shop_txns_1.parquet", (1, 5), (2, 5), (1, 9))
+    assert [r.lines for r in streams.txn_stream_hourly_sales(spark, shop).collect()] == [2]
+    assert streams.txn_stream_ingest(spark, shop).count() == 2
+    # A redelivery, an earlier arrival of a line that was stored late, and a new line.
+    land("shop_txns_2.parquet", (1, 60), (2, 1), (3, 2))
+    lines = {r.txn_line_id: r.received_at for r in streams.txn_stream_ingest(spark, shop).collect()}
+    assert lines == {i: noon + dt.timedelta(minutes=late) for i, late in ((1, 5), (2, 1), (3, 2))}
+    assert [(r.lines, r.revenue) for r in streams.txn_stream_hourly_sales(spark, shop).collect()] == [(3, 12.0)]
+    batches = spark.read.parquet(shop_path(spark, shop, "txn_stream_ingest") + "/lines").select("batch").distinct().count()
+    assert batches == 2, "files were read again"

@@ -1,8 +1,9 @@
 """Streaming jobs over the till feed.
 
-Each run keeps its checkpoint and tables in a new folder under the shared
-store, processes every feed file that has landed (an `availableNow` trigger)
-and returns the resulting table.
+Every job keeps its checkpoint and tables in one place per shop under the shared
+store. A run processes the feed files that have landed since the last one (an
+`availableNow` trigger), also where that one was stopped halfway, and returns the
+whole table.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.enrichment import recipe_unit_cost
-from tillsight.sources.tables import fresh_store_path, read_table
+from tillsight.sources.tables import read_table, shop_path
 from tillsight.streaming.feed import (
     FeedSink, daily_drivers_live, hourly_sales, ingested_lines, read_feed_stream, run_feed,
 )
@@ -22,7 +23,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def txn_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = fresh_store_path(spark, "txn_stream_ingest")
+    run = shop_path(spark, tables_dir, "txn_stream_ingest")
     sink = FeedSink(f"{run}/lines")
     run_feed(_feed(spark, tables_dir), sink, f"{run}/checkpoint")
     return ingested_lines(spark, sink.lines_path)
@@ -36,7 +37,7 @@ def _costing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def txn_stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = fresh_store_path(spark, "txn_stream_hourly_sales")
+    run = shop_path(spark, tables_dir, "txn_stream_hourly_sales")
     sink = FeedSink(f"{run}/lines", f"{run}/hourly", _costing(spark, tables_dir))
     run_feed(_feed(spark, tables_dir), sink, f"{run}/checkpoint")
     return hourly_sales(spark, sink.hourly_path)
@@ -45,7 +46,7 @@ def txn_stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def txn_stream_daily_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily drivers of the costed feed, kept live as lines arrive: late lines
     update their sale date, redeliveries are dropped, restarts resume."""
-    run = fresh_store_path(spark, "txn_stream_daily_drivers")
+    run = shop_path(spark, tables_dir, "txn_stream_daily_drivers")
     sink = FeedSink(f"{run}/lines", costing=_costing(spark, tables_dir), daily_path=f"{run}/daily")
     run_feed(_feed(spark, tables_dir), sink, f"{run}/checkpoint")
     return daily_drivers_live(spark, sink.daily_path)

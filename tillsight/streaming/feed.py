@@ -3,10 +3,12 @@
 The feed is read with Structured Streaming as files land, in arrival order.
 Each micro-batch is written by an idempotent `foreachBatch` sink:
 
-* Ingest. The batch is reduced to the first arrival per line id, then lines
-  already stored by earlier batches are removed with an anti-join. The stored
+* Ingest. The batch is reduced to the first arrival per line id and joined to
+  what earlier batches stored of the same lines. Redeliveries are dropped. Should
+  one have arrived before the stored row (files can land out of order), it is stored
+  too, marked as `again`, and readers take it instead. The stored
   table is partitioned by sale date and batch id, and a redelivery repeats its
-  line's content (sale time included), so the anti-join reads only the sale
+  line's content (sale time included), so the join reads only the sale
   dates present in the batch. The batch's rows are written with dynamic
   partition overwrite into `batch=<id>` partitions: when Spark replays a batch
   after a crash, the same rows replace the same partitions, so nothing is
@@ -49,6 +51,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("quantity", T.DecimalType(18, 4)),
 ])
 FEED_COLUMNS = tuple(f.name for f in FEED_SCHEMA.fields)
+LINE_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields)
+DELTA_FIELDS = "units decimal(28,4), revenue decimal(28,4), profit decimal(28,4)"
 
 
 def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -103,15 +107,18 @@ class FeedSink:
         dates = [r[0] for r in first.select("order_date").distinct().collect()]
         if not dates:
             return
-        new = first
+        new = first.withColumn("again", F.lit(False))
         stored = _stored(spark, self.lines_path)
         if stored is not None:
             earlier = (
-                stored
-                .filter(_on_dates(dates) & (F.col("batch") < batch_id))
-                .select("order_date", "txn_line_id")
+                stored.filter(_on_dates(dates) & (F.col("batch") < batch_id))
+                .groupBy("order_date", "txn_line_id").agg(F.min("received_at").alias("_arrived"))
+            )
+            new = (
+                first.join(earlier, _same(["order_date", "txn_line_id"], first, earlier), "left")
+                .filter(F.col("_arrived").isNull() | (first["received_at"] < F.col("_arrived")))
+                .select(*[first[c] for c in first.columns], F.col("_arrived").isNotNull().alias("again"))
             )
-            new = first.join(earlier, _same(["order_date", "txn_line_id"], first, earlier), "left_anti")
         (
             new.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -123,7 +130,7 @@ class FeedSink:
             return
         menu, unit_costs = self.costing
         lines = spark.read.parquet(self.lines_path)
-        added = lines.filter(_on_dates(dates) & (F.col("batch") == batch_id))
+        added = lines.filter(_on_dates(dates) & (F.col("batch") == batch_id) & ~F.col("again"))
         costed = costed_lines(added.select(*FEED_COLUMNS), menu, unit_costs)
         if self.hourly_path:
             deltas = costed.groupBy(F.window("created_at", "1 hour").start.alias("window_start")).agg(
@@ -185,14 +192,24 @@ def run_feed(stream: DataFrame, sink: FeedSink, checkpoint: str, available_now:
     return query
 
 
+def _stored_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`; without rows if no batch has written it yet."""
+    stored = _stored(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def ingested_lines(spark: SparkSession, lines_path: str) -> DataFrame:
-    return spark.read.parquet(lines_path).select(*FEED_COLUMNS)
+    """The feed without redeliveries: of every line the row that arrived first."""
+    lines = _stored_or_empty(spark, lines_path, f"{LINE_FIELDS}, again boolean")
+    first = lines.filter("again").groupBy("txn_line_id").agg(F.min("received_at").alias("_first"))
+    return lines.join(first, "txn_line_id", "left").filter(
+        F.col("_first").isNull() | (F.col("received_at") == F.col("_first"))).select(*FEED_COLUMNS)
 
 
 def hourly_sales(spark: SparkSession, hourly_path: str) -> DataFrame:
     """Live hourly totals: the exact sum of all batch deltas per hour."""
     return (
-        spark.read.parquet(hourly_path)
+        _stored_or_empty(spark, hourly_path, f"window_start timestamp_ntz, lines bigint, {DELTA_FIELDS}")
         .groupBy("window_start")
         .agg(
             F.sum("lines").cast("long").alias("lines"),
@@ -207,7 +224,8 @@ def hourly_sales(spark: SparkSession, hourly_path: str) -> DataFrame:
 def daily_drivers_live(spark: SparkSession, daily_path: str) -> DataFrame:
     """Live daily drivers: per sale date the exact sums of all batch deltas,
     with order value, basket size and average price taken from those sums."""
-    sums = spark.read.parquet(daily_path).groupBy("order_date").agg(
+    deltas = _stored_or_empty(spark, daily_path, f"order_date date, new_orders bigint, {DELTA_FIELDS}")
+    sums = deltas.groupBy("order_date").agg(
         F.sum("new_orders").cast("long").alias("orders"),
         F.sum("units").alias("_units"),
         F.sum("revenue").alias("_revenue"),
