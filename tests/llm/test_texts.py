@@ -6,6 +6,7 @@ import os
 import pydoc
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -214,3 +215,39 @@ def test_names_do_not_overrule_the_text_inside(spark, tables_dir):
     assert model.main_text(f"<body><nav><a href=a>Home</a></nav>{inside}</body>") == f"{whole}\nEarlier rain\n{whole}"
     wrapped = f'<div id="page-with-sidebar">{body}<div class="sidebar"><a href=a>Home</a></div></div>'
     assert model.main_text(f"<body>{wrapped}<footer>{text}</footer></body>") == whole
+
+
+LONG = "The rain fell on the old town all day, and nobody who walked there had brought an umbrella along. "
+
+
+@pytest.fixture(scope="module")
+def page_model(spark, tables_dir):
+    return html.learn_model(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+@pytest.mark.parametrize("outside", [
+    '<section class="comments"><p>{0}</p><p>{0}</p></section>', '<div class="cookie-notice"><p>{0}</p></div>',
+    '<div id="comments-list"><div><p>{0}</p></div></div>', "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"])
+def test_comments_notices_and_menus_are_left_out(page_model, outside):
+    around = outside.format(LONG * 3)
+    article = f"<article><h1>Rain</h1><p>{LONG}</p></article>"
+    assert page_model.main_text(f"<body>{around}{article}{around}</body>") == f"Rain\n{LONG.strip()}"
+    inside = article.replace("</article>", around + "</article>")
+    assert page_model.main_text(f"<body>{inside}</body>") == f"Rain\n{LONG.strip()}"
+
+
+def test_short_lists_and_tables_of_an_article_are_kept(page_model):
+    page = f"<article><p>{LONG}</p><ul><li>2 eggs</li><li>Flour</li></ul><table><tr><td>Oven<td>200</table><dl><dt>Time<dd>1 hour</dl></article>"
+    expected = [LONG.strip(), "2 eggs", "Flour", "Oven", "200", "Time", "1 hour"]
+    assert page_model.main_text(f"<body><nav><a href=a>Home</a></nav>{page}</body>").split("\n") == expected
+
+
+def test_elements_end_where_html_implies_it(page_model):
+    page = f"<article><p>{LONG}<ol><li>First step<li class=promo>Buy now<li>Second step</ol><p class=ad>Advert<p>{LONG}</article>"
+    assert page_model.main_text(page).split("\n") == [LONG.strip(), "First step", "Second step", LONG.strip()]
+
+
+def test_unclosed_elements_take_linear_time(page_model):
+    start = time.perf_counter()
+    page_model.main_text("<article>" + "<p>line <b>" * 20_000 + "</i>" * 20_000)
+    assert time.perf_counter() - start < 10

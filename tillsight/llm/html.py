@@ -36,7 +36,18 @@ BOILERPLATE_NAMES = (
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are boilerplate whatever they hold.
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog".split())
-# How much less likely an element named as boilerplate is content. The text inside
+# Words in such names that say nothing about what is inside.
+NEUTRAL_NAMES = "section area list item box bar block panel wrapper wrap container inner".split()
+# Elements whose end tag may be left out: what starts after them ends them, unless
+# they stand outside of the element that holds both.
+ENDED_BY = {
+    "li": (("li",), ("ul", "ol")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+    **dict.fromkeys(
+        ("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
+         "ol p pre section table ul").split(), (("p",), ("table", "td", "th", "caption", "button", "object"))),
+}
+# How much less likely an element with a name like boilerplate is content. The text inside
 # can outweigh it, as in a section `related-work` or a wrapper `page-with-sidebar`.
 NAMED_WEIGHT = 0.002
 PRIOR_WEIGHT = 20.0
@@ -47,12 +58,13 @@ BOILERPLATE, CONTENT, FRAME = KINDS = range(3)
 MARKS = ("article", "main")
 _BOILERPLATE = frozenset(BOILERPLATE_NAMES)
 _CONTENT = frozenset(CONTENT_NAMES)
+_NEUTRAL = frozenset(NEUTRAL_NAMES)
 
 
 class Page(HTMLParser):
     """The elements of a page, parents before children, and its pieces of text.
-    End tags that match nothing are ignored; missing ones are closed with their
-    parent. Inline elements count only if they have a class, id or role."""
+    End tags that match nothing are ignored. Where they are missing, an element
+    ends as HTML implies, or with its parent. Inline elements count only if they have a class, id or role."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
@@ -60,6 +72,8 @@ class Page(HTMLParser):
         self.text, self.links = [0], [0]  # characters that stand directly in the element
         self.pieces: list[tuple[int, int, str]] = []  # (block, element, text)
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.n_open: Counter = Counter()  # open elements by tag
+        self.unwanted = [False]  # whether all words of a name are boilerplate
         self.block = self.hidden = self.in_link = 0
         self.feed(html or "")
         self.close()
@@ -71,7 +85,10 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # The id of a heading repeats its words and doesn't tell what part of the page it is.
         naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        names = [n for k, v in attrs if v and k in naming for n in NAME.findall(v.lower())]
+        named = [NAME.findall(v.lower()) for k, v in attrs if v and k in naming]
+        names = [n for words in named for n in words]
+        if tag in ENDED_BY:
+            self._end_implied(*ENDED_BY[tag])
         self.block += tag not in INLINE
         if tag in VOID:
             if tag == "br":
@@ -82,19 +99,35 @@ class Page(HTMLParser):
             self.parents.append(element)
             element = len(self.features)
             self.features.append([tag, *names])
+            self.unwanted.append(any(
+                _BOILERPLATE.issuperset(words) for words in (set(w) - _NEUTRAL for w in named) if words))
             self.text.append(0)
             self.links.append(0)
         self.open.append((tag, element))
+        self.n_open[tag] += 1
         self.hidden += tag in HIDDEN
         self.in_link += tag == "a"
 
+    def _end_implied(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
+        if not any(map(self.n_open.__getitem__, tags)):
+            return
+        for tag, _ in reversed(self.open):
+            if tag in tags:
+                self._end(tag)
+                return
+            if tag in within:
+                return
+
     def handle_endtag(self, tag: str) -> None:
         self.block += tag not in INLINE
-        if tag in VOID or all(t != tag for t, _ in self.open):
-            return
+        if tag not in VOID and self.n_open[tag]:
+            self._end(tag)
+
+    def _end(self, tag: str) -> None:
         closed = ""
         while closed != tag:
             closed, _ = self.open.pop()
+            self.n_open[closed] -= 1
             self.hidden -= closed in HIDDEN
             self.in_link -= closed == "a"
 
@@ -106,10 +139,17 @@ class Page(HTMLParser):
             self.links[element] += len(data) * (self.in_link > 0)
 
     def described(self) -> list[list[str]]:
-        """Features of each element."""
+        """Features of each element: its tag first, and what else can be learnt.
+        Both the tag and the length of its own text are learnt together with the share
+        of links, so that a list of links is a menu, and a list of text is not."""
+        text, links = self.text.copy(), self.links.copy()
+        for i in range(len(text) - 1, 0, -1):
+            text[self.parents[i]] += text[i]
+            links[self.parents[i]] += links[i]
         return [
-            [*names, f"text {min(text, 400).bit_length()}", f"links {round(2 * links / text) if text else 0}"]
-            for names, text, links in zip(self.features, self.text, self.links)
+            [*names, f"{names[0]} links {_share(linked, inside)}",
+             f"text {min(own, 400).bit_length()} links {_share(own_linked, own)}"]
+            for names, inside, linked, own, own_linked in zip(self.features, text, links, self.text, self.links)
         ]
 
     def frames(self) -> list[bool]:
@@ -131,6 +171,10 @@ class Page(HTMLParser):
         return kinds if around[0] else []
 
 
+def _share(links: int, text: int) -> int:
+    return round(2 * links / text) if text else 0
+
+
 def _scaled(values: list[float]) -> list[float]:
     top = max(values)
     return [v / top for v in values] if top else values
@@ -153,14 +197,14 @@ class ContentModel:
             # No single feature that was learnt decides alone.
             self.potentials[feature] = [max(r / max(rates), 0.05) for r in rates]
 
-    def _potential(self, features: list[str], frame: bool) -> list[float]:
+    def _potential(self, features: list[str], frame: bool, unwanted: bool) -> list[float]:
         if features[0] in ("html", "body"):
             return [0.0, 0.0, 1.0]
         value = [1.0, 1.0, 1.0 if frame else 0.1]
-        for feature in features:
+        for feature in features[1:]:
             if feature in self.potentials:
                 value = [a * b for a, b in zip(value, self.potentials[feature])]
-        if not frame and features[0] in BOILERPLATE_TAGS:
+        if not frame and (unwanted or features[0] in BOILERPLATE_TAGS):
             return [1.0, 0.0, 0.0]
         if not frame and not _BOILERPLATE.isdisjoint(features):
             return [value[0], value[1] * NAMED_WEIGHT, value[2] * NAMED_WEIGHT]
@@ -169,7 +213,7 @@ class ContentModel:
     def content_elements(self, page: Page) -> list[bool]:
         """Whether each element is most probably content, given the whole page."""
         parents, table = page.parents, self.children
-        belief = [self._potential(f, frame) for f, frame in zip(page.described(), page.frames())]
+        belief = list(map(self._potential, page.described(), page.frames(), page.unwanted))
         sent: list[list[float]] = [[1.0] * 3] * len(belief)
         for i in range(len(belief) - 1, 0, -1):
             x, y, z = belief[i]
@@ -207,7 +251,7 @@ def learn_model(pages: DataFrame, html: str = "html", max_pages: int = 5000) ->
                 labels = page.marked()
                 for i, fs in enumerate(page.described() if labels else ()):
                     above = [f"in {labels[page.parents[i]]}"] if i else []
-                    seen.update((f, labels[i]) for f in {*fs, *above})
+                    seen.update((f, labels[i]) for f in {*fs[1:], *above})
         yield pd.DataFrame([(f, k, n) for (f, k), n in seen.items()], columns=["feature", "kind", "n"])
 
     counted = chosen.mapInPandas(count, "feature string, kind int, n bigint").groupBy("feature").agg(
