@@ -21,6 +21,7 @@ from tillsight.sources.tables import read_table
 # What separates words: ASCII other than digits and letters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+PART = 256  # detections of a text that are gone through at a time
 # Phrases that always count, with their labels.
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -50,12 +51,12 @@ NAMES = {
     "epl": ("eclipse public license", "epl 1 0", "epl 2 0"),
     "eupl": ("european union public licen[cs]e", "eupl"),
     "cddl": ("common development and distribution license", "cddl"),
-    "artistic": ("artistic",),
+    "artistic": ("artistic", "artistic license 2 0", "artistic 2 0"),
     "boost": ("boost software",),
     "unlicense": ("unlicense",),
     "wtfpl": ("wtfpl",),
     "ofl": ("sil open font license", "ofl 1 1"),
-    "cc0": ("cc0", "cc 0", "creative commons zero"),
+    "cc0": ("cc0", "cc 0", "cc 0 1 0", "creative commons zero"),
     "cc-by": ("cc by", "creative commons attribution"),
     "cc-by-sa": ("cc by sa", "creative commons attribution sharealike"),
     "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives"),
@@ -67,6 +68,9 @@ NAMES = {
 }
 # A name with one of these words means a license wherever it stands.
 TELLING = re.compile(r"licen|cc|gpl|unlicense|wtfpl|gfdl|creative")
+# Names that ordinary sentences hold too ("cc by noon", "artistic license"). They
+# count only where the text says that something is under that license.
+EVERYDAY = {"artistic", "cc by", "cc 0"}
 # How a text cites a license by name, and how sure that makes the detection.
 CITATIONS = {
     "spdx license identifier {}": 1.0,
@@ -160,7 +164,14 @@ TEXTS = {
         "this font software is licensed under the sil open font license version 1 1",
         "neither the font software nor any of its individual components in original or modified versions may be sold by itself",
     ),
+    "cc-by": ("cc by [1234] 0", "creativecommons org licenses by"),
+    "cc-by-sa": ("creativecommons org licenses by sa",),
+    "cc-by-nd": ("creativecommons org licenses by nd",),
+    "cc-by-nc": ("creativecommons org licenses by nc",),
+    "cc-by-nc-sa": ("creativecommons org licenses by nc sa",),
+    "cc-by-nc-nd": ("creativecommons org licenses by nc nd",),
     "cc0": (
+        "creativecommons org publicdomain zero",
         "the person who associated a work with this deed has dedicated the work to the public domain",
         "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders",
     ),
@@ -181,8 +192,10 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
     for label, names in NAMES.items():
         for name in names:
             keyword = max(re.findall("[a-z0-9]+", name), key=len)
-            rules += [(keyword, c.format(name), label, sure) for c, sure in CITATIONS.items()]
-            if TELLING.search(name):
+            everyday = name in EVERYDAY
+            rules += [(keyword, c.format(name), label, sure) for c, sure in CITATIONS.items()
+                      if not (everyday and c.startswith("{}"))]
+            if TELLING.search(name) and not everyday:
                 rules.append((keyword, name, label, 0.6))
     for label, phrases in TEXTS.items():
         rules += [(max(re.findall("[a-z0-9]+(?= |$)", p), key=len), p, label, 1.0) for p in phrases]
@@ -270,17 +283,25 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 def _outermost(found: Column) -> Column:
     """Drops detections inside another. They are sorted by start, then the
     longest and the surest first, so one lies inside another exactly if it
-    ends no later than some detection before it."""
-    kept = "struct<end:bigint,spans:array<struct<start:bigint,end:bigint,label:string,priority:double>>>"
-    none = F.struct(F.lit(-1).alias("end"), F.array().alias("spans")).cast(kept)
+    ends no later than some detection before it. Those kept are gathered in
+    parts, as every addition copies the array that it extends."""
+    spans = "array<struct<start:bigint,end:bigint,label:string,priority:double>>"
+
+    def state(end: Column, kept: Column, kind: str) -> Column:
+        return F.struct(end.alias("end"), kept.alias("kept")).cast(f"struct<end:bigint,kept:{kind}>")
 
     def add(a: Column, d: Column) -> Column:
         span = F.struct(d["start"].alias("start"), (-d["back"]).alias("end"), d["label"].alias("label"),
                         (-d["rank"]).alias("priority"))
-        longer = F.struct((-d["back"]).alias("end"), F.array_append(a["spans"], span).alias("spans"))
-        return F.when(-d["back"] > a["end"], longer.cast(kept)).otherwise(a)
+        return F.when(-d["back"] > a["end"], state(-d["back"], F.array_append(a["kept"], span), spans)).otherwise(a)
+
+    def add_part(a: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.slice(found, start, PART), state(a["end"], F.array(), spans), add,
+            lambda part: state(part["end"], F.array_append(a["kept"], part["kept"]), f"array<{spans}>"))
 
-    return F.aggregate(found, none, add, lambda a: a["spans"])
+    starts = F.when(F.size(found) > 0, F.sequence(F.lit(1), F.size(found), F.lit(PART)))
+    return F.aggregate(starts, state(F.lit(-1), F.array(), f"array<{spans}>"), add_part, lambda a: F.flatten(a["kept"]))
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Every document is measured with SQL functions. Each measure's distribution is
 kept per language and source as a quantile sketch. Sketches merge, so a small
 source borrows the sketch of its language, and a small language that of all
-documents. A limit is the median plus some multiple of the distance to the
-upper quartile, and documents are filtered by joining them with the limits.
+documents. A limit is the median plus a multiple of the distance to the upper
+quartile and a small allowance, and documents are filtered by joining them with
+the limits.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ from tillsight.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5
-# The least spread that each measure is given, where a source hardly varies.
-LEAST_SPREAD = {
-    "symbol_rate": 0.05,
-    "shout_rate": 0.1,
-    "repeat_share": 0.05,
-    "dup_line_share": 0.1,
-    "word_length": 0.6,
+# How far above its group's usual values each measure may lie. Most texts of most
+# sources have no symbols or repeats at all, so that their quartiles are equal.
+ALLOWANCE = {
+    "symbol_rate": 0.2,
+    "shout_rate": 0.4,
+    "repeat_share": 0.2,
+    "dup_line_share": 0.4,
+    "word_length": 0.3,
 }
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_SPREAD)
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *ALLOWANCE)
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -96,7 +98,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "source"),
-                    least_docs: int = 100, tolerance: float = 4.0) -> DataFrame:
+                    least_docs: int = 100, tolerance: float = 8.0) -> DataFrame:
     """One row per language and source with a `max_<measure>` for each rate.
 
     A group of fewer than `least_docs` documents uses the limits of its
@@ -106,19 +108,19 @@ def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "sou
     lang, source = groups
     sketches = measured.groupBy(lang, source).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.kll_sketch_agg_double(m).alias(m) for m in LEAST_SPREAD],
+        *[F.kll_sketch_agg_double(m).alias(m) for m in ALLOWANCE],
     )
 
     def limits(level: DataFrame, prefix: str) -> list[Column]:
         def limit(m: str) -> Column:
             at = lambda q: F.kll_sketch_get_quantile_double(level[m], F.lit(q))
-            spread = F.greatest(at(0.75) - at(0.5), F.lit(LEAST_SPREAD[m]))
-            return F.when(F.kll_sketch_get_n_double(level[m]) > 0, at(0.5) + tolerance * spread)
+            usual = at(0.5) + tolerance * (at(0.75) - at(0.5))
+            return F.when(F.kll_sketch_get_n_double(level[m]) > 0, usual + ALLOWANCE[m])
 
-        return [F.struct(*[limit(m).alias(m) for m in LEAST_SPREAD]).alias(f"{prefix}_limits"),
+        return [F.struct(*[limit(m).alias(m) for m in ALLOWANCE]).alias(f"{prefix}_limits"),
                 level["_n"].alias(f"{prefix}_n")]
 
-    merged = [F.sum("_n").alias("_n"), *[F.kll_merge_agg_double(m).alias(m) for m in LEAST_SPREAD]]
+    merged = [F.sum("_n").alias("_n"), *[F.kll_merge_agg_double(m).alias(m) for m in ALLOWANCE]]
     by_lang, overall = sketches.groupBy(lang).agg(*merged), sketches.agg(*merged)
     own = sketches.select(lang, source, *limits(sketches, "own"))
     wider = by_lang.select(F.col(lang).alias("_lang"), *limits(by_lang, "lang"))
@@ -126,12 +128,12 @@ def adaptive_limits(measured: DataFrame, groups: tuple[str, str] = ("lang", "sou
     chosen = (
         F.when(F.col("own_n") >= least_docs, F.col("own_limits"))
         .when(F.col("lang_n") >= least_docs, F.col("lang_limits"))
-        .otherwise(F.struct(*[F.lit(widest[m]).cast("double").alias(m) for m in LEAST_SPREAD]))
+        .otherwise(F.struct(*[F.lit(widest[m]).cast("double").alias(m) for m in ALLOWANCE]))
     )
     return (
         own.join(wider, F.col(lang).eqNullSafe(F.col("_lang")))
         .withColumn("_limit", chosen)
-        .select(lang, source, *[F.col("_limit")[m].alias(f"max_{m}") for m in LEAST_SPREAD])
+        .select(lang, source, *[F.col("_limit")[m].alias(f"max_{m}") for m in ALLOWANCE])
     )
 
 
@@ -143,7 +145,7 @@ def judge(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) ->
     limits = adaptive_limits(measured, groups).withColumnsRenamed({lang: "_lang", source: "_source"})
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = F.lit(True)
-    for m in LEAST_SPREAD:
+    for m in ALLOWANCE:
         within &= F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(True))
     return (
         measured.join(
@@ -151,13 +153,16 @@ def judge(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")) ->
             F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & within)
-        .drop("_lang", "_source", *[f"max_{m}" for m in LEAST_SPREAD])
+        .drop("_lang", "_source", *[f"max_{m}" for m in ALLOWANCE])
     )
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their columns unchanged."""
-    return judge(stored(measure(docs), "measured")).filter("kept").select(*docs.columns)
+    """The documents that pass the quality rules, with their columns unchanged,
+    also where these are named like a measure."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in (*MEASURES, "base_failed", "kept")}
+    judged = judge(stored(measure(docs.withColumnsRenamed(own)), "measured"))
+    return judged.filter("kept").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,5 +171,5 @@ def rate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     measured = stored(measure(docs).select("doc_id", "lang", "source", *MEASURES), "measures")
     return judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", *LEAST_SPREAD,
+        "base_failed", "kept", *ALLOWANCE,
     )
