@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,19 @@ def test_vectors_of_every_length_link_with_their_own(spark):
     assert all(found[i].n_links == 1 and found[i].component_id == i % len(vectors) for i in found)
 
 
+def test_many_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(size=(2, 32))
+    near = one + rng.normal(size=32) * 0.05
+    shared = "array(%s)" % ", ".join(f"{x!r}D" for x in one.tolist())
+    rows = spark.range(10, 100_010).selectExpr("id AS vec_id", f"{shared} AS embedding").union(
+        spark.createDataFrame([(1, other.tolist()), (2, near.tolist()), (3, near.tolist())], "vec_id bigint, embedding array<double>"))
+    start = time.perf_counter()
+    found = embeddings.link_vectors(rows).groupBy("n_links", "component_id", "kept").count().collect()
+    assert time.perf_counter() - start < 60
+    assert sorted(map(tuple, found)) == [(0, 1, True, 1), (100_001, 2, False, 100_001), (100_001, 2, True, 1)]
+
+
 def test_no_sound_vector(spark):
     rows = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in sorted(embeddings.link_vectors(rows).collect())] == [(1, 0, 1, True), (2, 0, 2, True)]

@@ -3,7 +3,7 @@
 A rotation is learnt that turns vectors into balanced binary codes with the
 least loss. The codes of several rotations are cut into substrings, one hash
 table each. Vectors that share a substring in any table are compared by the
-cosine of the original vectors.
+cosine of the original vectors. Equal vectors are merged before that.
 """
 
 from __future__ import annotations
@@ -80,9 +80,9 @@ def learn_tables(sample: np.ndarray, threshold: float, tables: int) -> tuple[np.
 
 
 def hash_tables(vectors: DataFrame, threshold: float, tables: int, sample_size: int) -> DataFrame:
-    """Adds `keys`, the vector's key in each table. Vectors of each length have
-    tables of their own, learnt on about `sample_size` of them; every vector
-    gets its keys."""
+    """Adds `keys`, the vector's key in each table, to rows (at, copies, vector).
+    Vectors of each length have tables of their own, learnt on about
+    `sample_size` of them; every vector gets its keys."""
     learnt = {}
     for n, count in vectors.groupBy(F.size("vector")).count().collect():
         alike = vectors.filter(F.size("vector") == n)
@@ -101,7 +101,8 @@ def hash_tables(vectors: DataFrame, threshold: float, tables: int, sample_size:
                 keys = [(rows @ p >= 0) @ (1 << np.arange(p.shape[1])) for p in planes]
                 yield alike.assign(keys=list(np.stack(keys, axis=1).astype(np.int32)))
 
-    return vectors.mapInPandas(index, "at bigint, vector array<double>, keys array<int>")
+    return vectors.select("at", "copies", "vector").mapInPandas(
+        index, "at bigint, copies bigint, vector array<double>, keys array<int>")
 
 
 def _compare(threshold: float):
@@ -127,7 +128,8 @@ def _compare(threshold: float):
             pair = pair[same.argmax(axis=1) == table[pair]]
             found.append(np.stack([pair, pair + step]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
-        links = np.bincount(np.concatenate([a, b]), minlength=len(rows))
+        copies = rows["copies"].to_numpy()
+        links = np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])], len(rows)).astype(np.int64)
         at = rows["at"].to_numpy()
         linked = links > 0
         return pd.DataFrame({"at": at, "links": links, "root": at[local_roots(len(rows), a, b)]})[linked]
@@ -147,21 +149,36 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     is found with a chance of over 0.9, closer ones almost surely. `tables` is
     the least number of hash tables; vectors with a common direction get more.
     """
-    rows = stored(vectors.select(
-        F.monotonically_increasing_id().alias("at"), F.col(vec_id).alias("id"),
-        F.col(embedding).cast("array<double>").alias("vector")), "vectors")
     odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    sound = rows.filter(~F.exists("vector", odd) & F.exists("vector", lambda x: x != 0)).select("at", "vector")
-    indexed = stored(hash_tables(sound, threshold, tables, sample_size), "vector_keys")
+    vector = F.col("vector")
+    # Equal vectors have equal digests of 128 bits. Vectors that link with nothing have none.
+    digest = ["digest", "more_digest"]
+    rows = stored(
+        vectors.select(
+            F.monotonically_increasing_id().alias("at"), F.col(vec_id).alias("id"),
+            F.col(embedding).cast("array<double>").alias("vector"))
+        .withColumn("_sound", ~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0))
+        .select("at", "id", "vector", F.when(F.col("_sound"), F.xxhash64(vector)).alias("digest"),
+                F.when(F.col("_sound"), F.xxhash64(F.lit(1), vector)).alias("more_digest")), "vectors")
+    different = stored(
+        rows.filter("digest IS NOT NULL").groupBy(*digest)
+        .agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("copies")), "different_vectors")
+    indexed = stored(hash_tables(
+        rows.select("at", "vector").join(different.select("at", "copies"), "at"), threshold, tables, sample_size),
+        "vector_keys")
     keyed = indexed.select("*", F.size("vector").alias("length"), F.posexplode("keys").alias("table", "key"))
     group = ["length", "table", "key"]
     found = stored(map_whole_groups(
         meetings(keyed, group, "at"), [*group, *MEETING], _compare(threshold),
         "at bigint, links bigint, root bigint"), "vector_links")
     roots = components(found.select(F.col("at").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("at").agg(F.sum("links").alias("n_links")).join(
-        roots.withColumnRenamed("node", "at"), "at")
-    all_rows = stored(rows.select("at", "id").join(linked, "at", "left").select(
+    others = found.groupBy("at").agg(F.sum("links").alias("others"))
+    linked = stored(
+        different.join(others, "at", "left").join(roots.withColumnRenamed("node", "at"), "at", "left")
+        .select(*digest, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("root", "at").alias("root"))
+        .filter("n_links > 0"), "linked_vectors")
+    all_rows = stored(rows.select("at", "id", *digest).join(linked, digest, "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "at").alias("root")),
         "vector_components")
     smallest = stored(all_rows.filter("n_links > 0").groupBy("root").agg(F.min("id").alias("_least")), "smallest_ids")
