@@ -4,6 +4,7 @@ on hand-made lines."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 from decimal import Decimal
 
@@ -34,6 +35,29 @@ def test_cube_deals_lines_by_order_and_shuffles_them_once(spark):
     assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
 
 
+def test_cube_keeps_no_copies_of_lines(spark):
+    plan = cube.dashboard_cube(fact(spark, {}))._jdf.queryExecution().executedPlan().toString()
+    above_the_copies = plan[:plan.index("Generate explode")]
+    copies = above_the_copies[above_the_copies.rindex("Exchange hashpartitioning"):]
+    assert copies.count("HashAggregate") == 1 and "_deal" not in copies
+
+
+def test_an_order_counts_once_in_every_cell_it_touches(spark):
+    values = [(d, s, c, i) for d in ("12-02-2024", "13-02-2024", None) for s in ("Morning", None) for c in ("Tea", "Cake")
+              for i in ("in", "out")]
+    picked = [(str(o), v) for o in range(12) for k, v in enumerate(values) if (k * 7 + o * 5) % 11 < 4]
+    cells = cube.dashboard_cube(fact(spark, *[
+        dict(row_id=str(n), order_id=o, order_date=d, shift_bucket=s, item_cat=c, in_or_out=i)
+        for n, (o, (d, s, c, i)) in enumerate(picked * 2)])).collect()
+    orders = {}
+    for o, v in picked:
+        for totals in itertools.product((False, True), repeat=4):
+            cell = tuple(None if t else x for t, x in zip(totals, v)), totals
+            orders.setdefault(cell, set()).add(o)
+    assert {((r.order_date and r.order_date.strftime("%d-%m-%Y"), *r[1:4]), tuple(r[4:8])): r.orders for r in cells} == {
+        cell: len(found) for cell, found in orders.items()}
+
+
 def test_pairs_come_from_baskets_that_are_sets(spark):
     lines = [dict(order_id=o, item_name=n) for o, n in (
         ("1", "Latte"), ("1", "Latte"), ("1", "Muffin"), ("2", "Latte"), ("2", "Muffin"), ("3", "Latte"), ("4", "tea"),
