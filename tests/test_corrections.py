@@ -148,6 +148,13 @@ def test_csv_fields_come_back_unchanged(spark, tmp_path):
 
 
 def test_columns_are_taken_by_position(spark):
+def test_no_csv_file_has_more_lines_than_one_task_should_read(spark, tmp_path):
+    raw = frame(spark, [line(row_id=str(i)) for i in range(100)]).coalesce(1)
+    write_csv_exports(raw, str(tmp_path / "csv"), lines_per_file=30)
+    files = list((tmp_path / "csv").glob("*.csv"))
+    assert sorted(len(f.read_text().splitlines()) for f in files) == [10, 30, 30, 30]
+
+
     odd_names = frame(spark, [line(row_id="7")]).toDF(*[f"c{i % 2}_{i}" for i in range(21)]).withColumn("extra", F.lit(1))
     assert sales_fact(odd_names).first()["row_id"] == "7"
     assert landed(reexport(spark, (3, line())), ("reexport_line_id", "exported_at")).first()["reexport_line_id"] == 3
