@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight.functions.keys import key_hash, split_by_keys
 from tillsight.jobs import corrections as jobs
 from tillsight.jobs import load, reports
 from tillsight.operators import breakdowns, corrections, segments
@@ -147,7 +148,6 @@ def test_csv_fields_come_back_unchanged(spark, tmp_path):
     assert read_raw_csv(spark, str(tmp_path / "csv")).columns == list(LANDING_COLUMNS)
 
 
-def test_columns_are_taken_by_position(spark):
 def test_no_csv_file_has_more_lines_than_one_task_should_read(spark, tmp_path):
     raw = frame(spark, [line(row_id=str(i)) for i in range(100)]).coalesce(1)
     write_csv_exports(raw, str(tmp_path / "csv"), lines_per_file=30)
@@ -155,6 +155,7 @@ def test_no_csv_file_has_more_lines_than_one_task_should_read(spark, tmp_path):
     assert sorted(len(f.read_text().splitlines()) for f in files) == [10, 30, 30, 30]
 
 
+def test_columns_are_taken_by_position(spark):
     odd_names = frame(spark, [line(row_id="7")]).toDF(*[f"c{i % 2}_{i}" for i in range(21)]).withColumn("extra", F.lit(1))
     assert sales_fact(odd_names).first()["row_id"] == "7"
     assert landed(reexport(spark, (3, line())), ("reexport_line_id", "exported_at")).first()["reexport_line_id"] == 3

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.keys import key_hash, split_by_keys
 from tillsight.functions.measures import exact_ratio, rounded
 from tillsight.sources.pos_export import is_header_row, line_types_cleanly, parsed_field, typed_sales
 
@@ -132,13 +133,19 @@ def tidy_text(sales: DataFrame) -> DataFrame:
 def one_version_per_line(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits the fact into lines to keep and lines in doubt. Equal lines of a
     row_id become one. Where different lines share a row_id nothing tells which
-    is right, so all of them are in doubt. Lines without a row_id are kept."""
+    is right, so all of them are in doubt. Lines without a row_id are kept.
+
+    Most row_ids have one line. Only hashes of the ids are shuffled to find the
+    others, and then only the lines of these."""
     columns = sales.columns
-    keyed = sales.filter(F.col("row_id").isNotNull())
+    repeated = (
+        sales.filter(F.col("row_id").isNotNull()).groupBy(key_hash("row_id"))
+        .agg(F.count(F.lit(1)).alias("_lines")).filter("_lines > 1"))
+    keyed, single = split_by_keys(sales, "row_id", repeated)
     # The same line has the same smallest and largest version; both are found
     # by one aggregate that combines before its shuffle.
     versions = keyed.groupBy("row_id").agg(
         F.min(F.struct(*columns)).alias("_low"), F.max(F.struct(*columns)).alias("_high"))
     agree = F.col("_low").eqNullSafe(F.col("_high"))
-    kept = versions.filter(agree).select("_low.*").unionByName(sales.filter(F.col("row_id").isNull()))
+    kept = versions.filter(agree).select("_low.*").unionByName(single)
     return kept, keyed.join(versions.filter(~agree).select("row_id"), "row_id", "left_semi")
