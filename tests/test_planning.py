@@ -162,3 +162,12 @@ def test_audit_finds_values_that_disagree(spark):
         "revenue": (6, 1, 4.52), "total_cost": (5, 0, 0.0), "contribution": (5, 0, 0.0), "margin_pct": (5, 0, 0.0),
         "day_of_week": (6, 1, 4.5), "shift_bucket": (6, 1, 4.5)}
     assert sorted(r.rule for r in quality.lines_breaking_rules(sales).collect()) == ["day_of_week", "revenue", "shift_bucket"]
+
+
+def test_grain_counts_texts_after_dealing_them(spark):
+    grain = quality.grain_check(fact(
+        spark, dict(row_id="1", order_id="A-1", item_id="2"), dict(row_id="1", order_id="A", item_id="1-2"),
+        dict(row_id=None, order_id="A", item_id=None), dict(row_id="2", order_id=None)))
+    assert tuple(grain.first()) == (4, 2, 2, 1)
+    plan = grain._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "REPARTITION_BY_NUM" in plan

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.keys import distinct_counts
 from tillsight.functions.measures import rounded
 from tillsight.operators.enrichment import shift_of
 
@@ -22,9 +23,7 @@ def raw_load_audit(raw: DataFrame) -> DataFrame:
     return raw.agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.lit(len(raw.columns)).cast("int").alias("n_columns"),
-        F.count_distinct("row_id").alias("distinct_row_id"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-    )
+    ).crossJoin(distinct_counts(raw, distinct_row_id="row_id", distinct_orders="order_id"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -46,23 +45,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def typed_load_summary(sales: DataFrame) -> DataFrame:
-    return sales.agg(
-        F.count(F.lit(1)).alias("line_rows"),
-        F.count_distinct("row_id").alias("distinct_row_id"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity").cast("double").alias("items_sold"),
-    )
+    totals = sales.agg(F.count(F.lit(1)).alias("line_rows"), F.sum("quantity").cast("double").alias("items_sold"))
+    return totals.crossJoin(distinct_counts(sales, distinct_row_id="row_id", orders="order_id")).select(
+        "line_rows", "distinct_row_id", "orders", "items_sold")
 
 
 def grain_check(sales: DataFrame) -> DataFrame:
     """Rows against distinct line ids, orders and order-item pairs. The pair is
     the text order_id '-' item_id, NULL when either part is NULL."""
-    return sales.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("row_id").alias("distinct_row_id"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_distinct(F.concat("order_id", F.lit("-"), "item_id")).alias("order_item_pairs"),
-    )
+    return sales.agg(F.count(F.lit(1)).alias("rows")).crossJoin(distinct_counts(
+        sales, distinct_row_id="row_id", distinct_orders="order_id",
+        order_item_pairs=F.concat("order_id", F.lit("-"), "item_id")))
 
 
 def conflicting_row_ids(sales: DataFrame) -> DataFrame:
