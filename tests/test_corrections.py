@@ -209,3 +209,21 @@ def test_clean_fact_keeps_one_version_and_sets_conflicts_aside(spark):
     assert sorted((r.row_id or "", r.cust_name, r.in_or_out, r.item_size) for r in kept.collect()) == [
         ("", "Walk-in", "in", "Medium"), ("", "Walk-in", "in", "Medium"), ("1", "Ann", "out", None)]
     assert [r.row_id for r in doubtful.collect()] == ["2"] * 3
+
+
+def test_only_lines_with_repeated_ids_are_shuffled(spark):
+    fact = spark.range(20_000).selectExpr("if(id < 10, 'again', if(id < 20, NULL, string(id))) AS row_id", "id AS quantity")
+    kept, doubtful = corrections.one_version_per_line(fact)
+    assert (kept.count(), doubtful.count()) == (19_990, 10)
+    shuffled, others = split_by_keys(fact, "row_id", spark.range(1).select(F.lit("again").alias("k")).select(key_hash("k")))
+    assert shuffled.filter("row_id = 'again'").count() == 10 and shuffled.count() < 20
+    assert others.filter("row_id IS NULL").count() == 10 and shuffled.count() + others.count() == 20_000
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("getbit") >= 2
+
+
+def test_history_shuffles_only_loaded_lines_that_a_reexport_names(spark, shop):
+    lines = corrections.typed_reexports(landed(spark.read.parquet(f"{shop}/pos_reexports.parquet"), load.REEXPORT_COLUMNS))
+    plan = corrections.line_history(load.sales(spark, shop), lines)._jdf.queryExecution().executedPlan().toString()
+    # The loaded lines are scanned for those that are named, twice, and for the others.
+    assert plan.count("getbit") >= 3

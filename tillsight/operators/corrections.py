@@ -74,15 +74,16 @@ def line_history(fact: DataFrame, reexports: DataFrame) -> DataFrame:
     other closes all valid versions of its row_id and opens one. After the
     first, the valid version always equals the latest re-exported line, so it
     is enough to compare each with the one before. Lines without a row_id never
-    close.
+    close. Loaded lines that no re-export names are not shuffled.
     """
     columns = fact.columns
     keyed = reexports.filter(F.col("row_id").isNotNull())
     in_order = Window.partitionBy("row_id").orderBy("reexport_line_id")
     content = F.struct(*columns)
+    named, others = split_by_keys(fact, "row_id", keyed.select(key_hash("row_id")))
     # The loaded versions of a row_id: how many, and one of them.
     loaded = (
-        fact.filter(F.col("row_id").isNotNull()).join(keyed.select("row_id").distinct(), "row_id", "left_semi")
+        named.join(keyed.select("row_id").distinct(), "row_id", "left_semi")
         .groupBy("row_id").agg(F.count(F.lit(1)).alias("_loaded"), F.min(content).alias("_version"))
     )
     previous = F.lag(content).over(in_order)
@@ -100,10 +101,10 @@ def line_history(fact: DataFrame, reexports: DataFrame) -> DataFrame:
     first = [*columns, never[0].alias("from_line"), never[1].alias("valid_from")]
     still = [never[0].alias("to_line"), never[1].alias("valid_to")]
     return (
-        fact.filter(F.col("row_id").isNotNull()).join(closing, "row_id", "left").select(
+        named.join(closing, "row_id", "left").select(
             *first, F.col("_close.from_line").alias("to_line"), F.col("_close.valid_from").alias("valid_to"))
         .unionByName(opened)
-        .unionByName(fact.filter(F.col("row_id").isNull()).select(*first, *still))
+        .unionByName(others.select(*first, *still))
         .unionByName(reexports.filter(F.col("row_id").isNull()).select(
             *columns, F.col("reexport_line_id").alias("from_line"), F.col("exported_at").alias("valid_from"), *still))
     )
